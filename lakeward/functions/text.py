@@ -92,8 +92,7 @@ def schema_id(value: Column | str, headers: Column | str) -> Column:
 def frame_body(value: Column | str) -> Column:
     """The payload without its 5-byte frame when framed, else the whole value."""
     v = _col(value)
-    return F.when(framed(v), F.expr("substring(value, 6)") if isinstance(value, str) and value == "value"
-                  else F.substring(v, 6, 2147483647)).otherwise(v)
+    return F.when(framed(v), F.substring(v, 6, 2147483647)).otherwise(v)
 
 
 def error_code(c: Column | str) -> Column:
