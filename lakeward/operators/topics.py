@@ -57,6 +57,14 @@ def pipe_lines(log: DataFrame) -> DataFrame:
     return msgs.withColumn("line", text.pipe_line(fields, F.col("schema_id")))
 
 
+def escaped_line(line: Column) -> Column:
+    """A line for a line-oriented archive file: backslash, CR and LF escaped as
+    ``\\``, ``\r`` and ``\n`` so every message stays on one line."""
+    out = F.regexp_replace(line, r"\\", r"\\\\")
+    out = F.regexp_replace(out, "\r", r"\\r")
+    return F.regexp_replace(out, "\n", r"\\n")
+
+
 def batch_headers(plan: DataFrame, run_time: Column) -> DataFrame:
     """Header line per planned partition: HEADER, topic, partition, start, end, run time
     and ``end - start + 1`` (the offset span, not a message count)."""

@@ -81,7 +81,7 @@ def _planned_lines(log: DataFrame, plan: DataFrame, run_time: str) -> DataFrame:
 def _write_archive(lines: DataFrame, path: str, keys: list[str]) -> None:
     """One bzip2 text file per planned partition: header first, then offset order."""
     (lines.repartition(*keys).sortWithinPartitions(*keys, "_kind", "offset")
-     .select(*keys, "line").withColumnRenamed("line", "value")
+     .select(*keys, topics.escaped_line(F.col("line")).alias("value"))
      .write.mode("overwrite").partitionBy(*keys).option("compression", "bzip2").text(path))
 
 

@@ -96,18 +96,23 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
         run, "path string, row_number int, header array<string>, fields array<string>")
 
 
-def csv_record_counts(files: DataFrame) -> DataFrame:
-    """``path, data_rows``: CSV records after the header, quoted line breaks inside one
-    record, blank lines skipped."""
+def count_csv_records(content: bytes | None, path: str) -> int:
+    """CSV records after the header; quoted line breaks stay inside one record and
+    blank lines are skipped."""
+    raw = decompress(content, path) or b""
+    records = sum(1 for r in csv.reader(io.StringIO(raw.decode("utf-8", errors="replace"), newline="")) if r)
+    return max(records - 1, 0)
+
+
+def csv_record_counts(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``path, <keep columns>, data_rows`` for CSV files, counted in Arrow batches."""
+    schema = files.select("path", *keep).schema.simpleString()[len("struct<"):-1].replace(":", " ")
+
     def run(batches):
         for pdf in batches:
-            counts = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                raw = decompress(content, path) or b""
-                records = sum(1 for r in csv.reader(io.StringIO(raw.decode("utf-8", errors="replace"), newline="")) if r)
-                counts.append(max(records - 1, 0))
-            yield pd.DataFrame({"path": pdf["path"], "data_rows": counts})
-    return files.select("path", "content").mapInPandas(run, "path string, data_rows bigint")
+            counts = [count_csv_records(c, p) for p, c in zip(pdf["path"], pdf["content"])]
+            yield pdf.drop(columns=["content"]).assign(data_rows=counts)
+    return files.select("path", *keep, "content").mapInPandas(run, f"{schema}, data_rows bigint")
 
 
 def _line_count(data: bytes) -> int:
