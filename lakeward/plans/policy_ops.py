@@ -215,19 +215,21 @@ def table_lifecycle_ops(spark: SparkSession, tables_dir: str, table_name: str |
 
 
 DEFAULT_SCRIPT = """
-CREATE OR REPLACE TEMPORARY VIEW recent_policies AS
-  SELECT * FROM policy_history WHERE created_date >= :since;
-SELECT policy_status, count(*) AS policies, sum(gross_written_premium) AS gross_premium
-FROM recent_policies GROUP BY policy_status
+CREATE OR REPLACE TEMPORARY VIEW priced_policies AS
+  SELECT * FROM policy_history WHERE gross_written_premium > 0;
+-- premium per status for policies created since the run date; the ';' in 'a;b' is not a separator
+SELECT policy_status, count(*) AS policies, sum(gross_written_premium) AS gross_premium,
+       max('a;b') AS separator_check
+FROM priced_policies WHERE created_date >= :since GROUP BY policy_status
 """
 
 
 def sql_script_run(spark: SparkSession, tables_dir: str, script: str = DEFAULT_SCRIPT,
                    parameters: dict | None = None) -> DataFrame:
     """Run a parameterised script over the policy history; the last result is returned."""
+    import datetime as dt
     _policies(spark, tables_dir).createOrReplaceTempView("policy_history")
-    params = parameters or {"since": "2026-01-01 00:00:00"}
-    params = {k: F.to_timestamp(F.lit(v)) if k == "since" else v for k, v in params.items()}
+    params = parameters or {"since": dt.datetime(2026, 1, 1)}
     return sinks.run_sql(spark, script, params)
 
 
