@@ -18,9 +18,11 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "lakeward", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, extra: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the settings the library relies on."""
     builder = SparkSession.builder.appName(app_name)
+    for key, value in (extra or {}).items():
+        builder = builder.config(key, value)
     if master:
         builder = builder.master(master)
     builder = (builder
@@ -48,20 +50,22 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    On a cluster ``spark.checkpoint.dir`` must name shared storage. Only a local-mode
-    session without the setting gets a private folder, which is then recorded in the
-    session so that later calls agree.
+    On a cluster ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``) must
+    name shared storage. Only a local-mode session without one gets a private folder,
+    which is then set as the context's checkpoint folder so later calls agree.
     """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     configured = spark.conf.get(_CHECKPOINT_KEY, None)
     if configured:
+        spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"{_CHECKPOINT_KEY} must name shared storage on a cluster")
     local = tempfile.mkdtemp(prefix="lakeward-")
-    spark.conf.set(_CHECKPOINT_KEY, local)
     spark.sparkContext.setCheckpointDir(local)
-    return local
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

@@ -20,9 +20,11 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     from lakeward.session import build_session
-    session = build_session("lakeward-tests", master="local[4]", shuffle_partitions=8)
-    session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="lakeward-test-"))
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
+    scratch = tempfile.mkdtemp(prefix="lakeward-test-")
+    session = build_session("lakeward-tests", master="local[4]", shuffle_partitions=8,
+                            extra={"spark.checkpoint.dir": f"{scratch}/checkpoints",
+                                   "spark.sql.warehouse.dir": f"{scratch}/warehouse",
+                                   "spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
