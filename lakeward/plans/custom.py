@@ -50,23 +50,25 @@ RUN_STATS_SCHEMA = ("dag_id string, run_id string, tasks bigint, failed_tasks bi
 
 @custom.register("run_statistics")
 def run_statistics(pdf: pd.DataFrame) -> pd.DataFrame:
-    """One run's statistics from its audit events."""
-    events = pdf.drop_duplicates(subset=[c for c in pdf.columns if c != "custom_data"])
-    tasks = events.loc[events["task_id"].notna(), "task_id"].nunique()
-    failed = events.loc[events["event_type"] == "TASK_FAILURE", "task_id"].nunique()
-    retries = int((events["event_type"] == "TASK_RETRY").sum())
-    ts = pd.to_datetime(events["timestamp"], utc=True)
+    """One run's statistics from its audit events (exact repeats counted once)."""
+    events = pdf.drop_duplicates()
+    kinds = events["event_type"].to_numpy()
+    tasks = events["task_id"]
+    ts = events["timestamp"]
     wall = (ts.max() - ts.min()).total_seconds() if len(ts) else None
-    finished = bool(events["event_type"].isin(["JOB_SUCCESS", "JOB_FAILURE", "JOB_END"]).any())
-    return pd.DataFrame({"dag_id": [pdf["dag_id"].iloc[0]], "run_id": [pdf["run_id"].iloc[0]], "tasks": [tasks],
-                         "failed_tasks": [failed], "retries": [retries], "wall_seconds": [wall], "finished": [finished]})
+    return pd.DataFrame({"dag_id": [pdf["dag_id"].iloc[0]], "run_id": [pdf["run_id"].iloc[0]],
+                         "tasks": [tasks.dropna().nunique()],
+                         "failed_tasks": [tasks[kinds == "TASK_FAILURE"].nunique()],
+                         "retries": [int((kinds == "TASK_RETRY").sum())], "wall_seconds": [wall],
+                         "finished": [bool(np.isin(kinds, ["JOB_SUCCESS", "JOB_FAILURE", "JOB_END"]).any())]})
 
 
 def per_group_compute(spark: SparkSession, tables_dir: str, function_name: str = "run_statistics",
                       schema: str = RUN_STATS_SCHEMA, fail_on_empty: bool = True) -> DataFrame:
     """One computation per pipeline run of the audit trail (runs are bounded groups)."""
     prepare(spark)
-    events = load(spark, tables_dir, "audit_events").drop("custom_data")
+    events = load(spark, tables_dir, "audit_events").select("dag_id", "run_id", "task_id", "event_type", "timestamp",
+                                                            "duration_seconds", "message")
     return custom.for_each(events, ["dag_id", "run_id"], function_name, schema, fail_on_empty)
 
 
@@ -74,17 +76,18 @@ RESPONSE_SCHEMA = ("slice string, request_id bigint, endpoint string, requested_
                    "status_code int, body string, error_text string")
 
 
-def parquet_day_pages(path: str, page_size: int):
-    """A fetch function for ``read_paged``: the rows of one day of a Parquet source,
-    read with a pushed-down filter and returned in pages of ``page_size`` rows."""
+def parquet_month_pages(path: str, page_size: int):
+    """A fetch function for ``read_paged``: the rows of one month of a Parquet source,
+    read with the filter pushed into the reader and returned in pages of
+    ``page_size`` rows."""
     def fetch(spec: dict):
         import datetime as dt
 
         import pyarrow.dataset as ds
-        day = dt.datetime.fromisoformat(str(spec["slice"])).replace(tzinfo=dt.timezone.utc)
-        dataset = ds.dataset(path, format="parquet")
+        start = dt.datetime.strptime(str(spec["slice"]), "%Y-%m").replace(tzinfo=dt.timezone.utc)
+        end = (start + dt.timedelta(days=32)).replace(day=1)
         field = ds.field("requested_at")
-        table = dataset.to_table(filter=(field >= day) & (field < day + dt.timedelta(days=1)))
+        table = ds.dataset(path, format="parquet").to_table(filter=(field >= start) & (field < end))
         for batch in table.to_batches(max_chunksize=page_size):
             page = batch.to_pandas()
             page.insert(0, "slice", str(spec["slice"]))
@@ -92,14 +95,14 @@ def parquet_day_pages(path: str, page_size: int):
     return fetch
 
 
-def paged_source_read(spark: SparkSession, tables_dir: str, page_size: int = 100) -> DataFrame:
-    """Read the CRM response log as a paged source, one day per slice; every task
+def paged_source_read(spark: SparkSession, tables_dir: str, page_size: int = 1000) -> DataFrame:
+    """Read the API response log as a paged source, one month per slice; every task
     fetches its slices page by page with the filter pushed into the reader."""
     prepare(spark)
     source = table_path(tables_dir, "api_responses")
-    days = load(spark, tables_dir, "api_responses").select(F.to_date("requested_at").cast("string").alias("d"))
-    slices = custom.slices_of(spark, days, "d")
-    return custom.read_paged(slices, parquet_day_pages(source, page_size), RESPONSE_SCHEMA)
+    months = load(spark, tables_dir, "api_responses").select(F.date_format("requested_at", "yyyy-MM").alias("m"))
+    slices = custom.slices_of(spark, months, "m")
+    return custom.read_paged(slices, parquet_month_pages(source, page_size), RESPONSE_SCHEMA)
 
 
 def outbox_endpoint(root: str):
