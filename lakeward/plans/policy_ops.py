@@ -71,14 +71,14 @@ def endorsement_counts(spark: SparkSession, tables_dir: str, where_clause: str |
 
 def soft_delete_extract(spark: SparkSession, tables_dir: str,
                         fields: tuple[str, ...] = ("policy_id", "policy_number", "policy_status", "is_deleted"),
-                        where_clause: str | None = "gross_written_premium > 0",
+                        where_clause: str | None = None,
                         include_deleted: bool = False) -> DataFrame:
     """Chosen fields under a predicate, soft-deleted rows hidden unless asked."""
     return shaping.extract(_policies(spark, tables_dir), list(fields), where_clause, include_deleted)
 
 
 def policy_incremental_extract(spark: SparkSession, tables_dir: str, since: str = "2026-06-01 00:00:00",
-                               statuses: tuple[str, ...] | None = ("ACTIVE", "PENDING_RENEWAL"),
+                               statuses: tuple[str, ...] | None = None,
                                bookmark_dir: str | None = None) -> DataFrame:
     """Rows updated since the bookmark in the chosen statuses, with the next bookmark,
     which is also stored (JSON) for the following run."""
@@ -264,13 +264,12 @@ GROUP BY p.policy_id
 
 SOFT_DELETE_EXTRACT_SQL = """
 SELECT policy_id, policy_number, policy_status, is_deleted FROM policy_history
-WHERE coalesce(gross_written_premium > 0, false) AND NOT coalesce(is_deleted, false)
+WHERE NOT coalesce(is_deleted, false)
 """
 
 POLICY_INCREMENTAL_EXTRACT_SQL = """
 WITH k AS (SELECT policy_id, policy_number, policy_status, updated_date FROM policy_history
-           WHERE updated_date >= TIMESTAMPTZ '2026-06-01 00:00:00+00'
-             AND policy_status IN ('ACTIVE', 'PENDING_RENEWAL'))
+           WHERE updated_date >= TIMESTAMPTZ '2026-06-01 00:00:00+00')
 SELECT k.*, (SELECT max(updated_date) FROM k) AS next_bookmark FROM k
 """
 
