@@ -3,7 +3,7 @@ samples, ordered batches, keyed upserts, staging and loads."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeward.operators import relational, shaping
@@ -214,6 +214,36 @@ def table_lifecycle_ops(spark: SparkSession, tables_dir: str, table_name: str |
     return spark.createDataFrame(log, "step int, operation string, if_exists string, outcome string, row_count bigint")
 
 
+def policy_version_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per policy id: stored rows, distinct versions (exact repeats counted once), first
+    creation, last update and the sorted set of statuses it has been in. One hash
+    aggregate with partial aggregation, so a policy with many versions stays cheap."""
+    df = _policies(spark, tables_dir)
+    version = F.struct(*[F.col(c) for c in df.columns])
+    return df.groupBy("policy_id").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.count_distinct(version).alias("distinct_versions"),
+        F.min("created_date").alias("first_created"),
+        F.max("updated_date").alias("last_updated"),
+        F.array_sort(F.collect_set("policy_status")).alias("statuses"))
+
+
+def broker_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Policy rows per broker id (null and unknown ids included) with the broker's
+    name, distinct policies, share of all rows and rank by rows (ties by id). Counts
+    are aggregated before the small broker table is joined, so the broker behind a
+    large share of rows never meets a skewed join."""
+    policies = _policies(spark, tables_dir)
+    per = policies.groupBy("broker_id").agg(F.count(F.lit(1)).alias("policy_rows"),
+                                            F.count_distinct("policy_id").alias("distinct_policies"))
+    total = policies.agg(F.count(F.lit(1)).alias("_total"))
+    brokers = load(spark, tables_dir, "brokers").select("broker_id", "broker_name")
+    out = relational.enrich(per, [(brokers, "broker_id")]).crossJoin(total)
+    rank = F.row_number().over(Window.orderBy(F.col("policy_rows").desc(), F.col("broker_id").asc_nulls_last()))
+    return out.select("broker_id", "broker_name", "policy_rows", "distinct_policies",
+                      (F.col("policy_rows") / F.col("_total")).alias("share"), rank.cast("int").alias("rank"))
+
+
 DEFAULT_SCRIPT = """
 CREATE OR REPLACE TEMPORARY VIEW priced_policies AS
   SELECT * FROM policy_history WHERE gross_written_premium > 0;
@@ -316,3 +346,19 @@ FROM audience_contacts
 TABLE_BULK_LOAD_SQL = """
 SELECT request_id, endpoint, requested_at, status_code, body, error_text FROM api_responses
 """
+
+POLICY_VERSION_SUMMARY_SQL = """
+SELECT policy_id, count(*) AS versions, count(DISTINCT p) AS distinct_versions,
+       min(created_date) AS first_created, max(updated_date) AS last_updated,
+       coalesce(list_sort(list_distinct(list(policy_status) FILTER (WHERE policy_status IS NOT NULL))), []) AS statuses
+FROM (SELECT p.*, p AS p FROM policy_history p) GROUP BY policy_id
+"""
+
+BROKER_CONCENTRATION_SQL = """
+WITH per AS (SELECT broker_id, count(*) AS policy_rows, count(DISTINCT policy_id) AS distinct_policies
+             FROM policy_history GROUP BY broker_id)
+SELECT per.broker_id, b.broker_name, policy_rows, distinct_policies,
+       policy_rows / (SELECT count(*) FROM policy_history) AS share,
+       row_number() OVER (ORDER BY policy_rows DESC, per.broker_id ASC NULLS LAST)::INT AS rank
+FROM per LEFT JOIN brokers b ON per.broker_id = b.broker_id
+"""

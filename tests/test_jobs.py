@@ -36,6 +36,8 @@ WITH_SQL = [
     (api_logs, "api_response_check", "API_RESPONSE_CHECK_SQL"),
     (api_logs, "json_path_extract", "JSON_PATH_EXTRACT_SQL"),
     (policy_ops, "daily_policy_counts", "DAILY_POLICY_COUNTS_SQL"),
+    (policy_ops, "policy_version_summary", "POLICY_VERSION_SUMMARY_SQL"),
+    (policy_ops, "broker_concentration", "BROKER_CONCENTRATION_SQL"),
     (policy_ops, "condition_filter", "CONDITION_FILTER_SQL"),
     (policy_ops, "exclusive_date_range", "EXCLUSIVE_DATE_RANGE_SQL"),
     (policy_ops, "row_routing", "ROW_ROUTING_SQL"),
