@@ -54,7 +54,16 @@ def for_each(df: DataFrame, keys: list[str], function: Callable[[pd.DataFrame],
     fn = registered(function) if isinstance(function, str) else function
     if fail_on_empty and df.limit(1).count() == 0:
         raise EmptyInputError("no input rows")
-    return df.groupBy(*keys).applyInPandas(fn, schema)
+    return spread(df, *keys).groupBy(*keys).applyInPandas(fn, schema)
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition rows over ``spark.sql.shuffle.partitions`` tasks before Python
+    work. An explicit partition count is not coalesced by adaptive execution, so small
+    inputs with costly per-row or per-group Python still use every core; the grouping
+    that follows reuses this partitioning instead of shuffling again."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys) if keys else df.repartition(n)
 
 
 def read_paged(slices: DataFrame, fetch: Callable[[dict], Iterator[pd.DataFrame]], schema: str) -> DataFrame:

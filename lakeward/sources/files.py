@@ -92,7 +92,7 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
                     out["header"].append(header)
                     out["fields"].append(record)
             yield pd.DataFrame(out)
-    return files.select("path", "content").mapInPandas(
+    return by_file(files.select("path", "content")).mapInPandas(
         run, "path string, row_number int, header array<string>, fields array<string>")
 
 
@@ -115,6 +115,13 @@ def csv_record_counts(files: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     return files.select("path", *keep, "content").mapInPandas(run, f"{schema}, data_rows bigint")
 
 
+def by_file(files: DataFrame) -> DataFrame:
+    """Spread file rows over the shuffle partitions by path before per-file Python work
+    (a listing often arrives as a handful of large input partitions)."""
+    n = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(n, "path")
+
+
 def _line_count(data: bytes) -> int:
     return data.count(b"\n") + (1 if data and not data.endswith(b"\n") else 0)
 
@@ -154,7 +161,7 @@ def archive_members(files: DataFrame) -> DataFrame:
                     rows.append((bucket, path, stem, None, None, False))
             yield pd.DataFrame(rows, columns=["bucket", "path", "member_name", "member_size", "line_count", "ok"]) \
                 .astype({"member_size": "Int64", "line_count": "Int64"})
-    return files.select("bucket", "path", "content").mapInPandas(
+    return by_file(files.select("bucket", "path", "content")).mapInPandas(
         run, "bucket string, path string, member_name string, member_size bigint, line_count bigint, ok boolean")
 
 
