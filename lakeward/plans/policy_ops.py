@@ -10,6 +10,7 @@ from lakeward.operators import relational, shaping
 from lakeward.session import prepare, run_dir
 from lakeward.sources import sinks
 from lakeward.sources.tables import load, table_path
+from lakeward.operators.scalars import with_row
 
 DEFAULT_CONDITIONS = (
     {"field": "policy_status", "operator": "equals", "value": "ACTIVE"},
@@ -238,7 +239,7 @@ def broker_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
                                             F.count_distinct("policy_id").alias("distinct_policies"))
     total = policies.agg(F.count(F.lit(1)).alias("_total"))
     brokers = load(spark, tables_dir, "brokers").select("broker_id", "broker_name")
-    out = relational.enrich(per, [(brokers, "broker_id")]).crossJoin(total)
+    out = with_row(relational.enrich(per, [(brokers, "broker_id")]), total)
     rank = F.row_number().over(Window.orderBy(F.col("policy_rows").desc(), F.col("broker_id").asc_nulls_last()))
     return out.select("broker_id", "broker_name", "policy_rows", "distinct_policies",
                       (F.col("policy_rows") / F.col("_total")).alias("share"), rank.cast("int").alias("rank"))
