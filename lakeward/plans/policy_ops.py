@@ -112,16 +112,24 @@ def policy_extract_batches(spark: SparkSession, tables_dir: str, batch_size: int
 
 
 def crm_policy_upsert(spark: SparkSession, tables_dir: str, cut: str = "2026-07-01 00:00:00",
-                      output_dir: str | None = None) -> DataFrame:
+                      output_dir: str | None = None, fail_on_error: bool = False) -> DataFrame:
     """Upsert the changes since ``cut`` into the snapshot before it, keyed by policy
     number; the merged snapshot goes to a new location and is read back. Inserted and
-    updated key counts are written beside it."""
+    updated key counts are written beside it. Versions tied on policy number and
+    update time that differ otherwise are a conflict: with ``fail_on_error`` the job
+    raises ``DuplicateKeyError``; otherwise the largest tied row is kept and every
+    conflicting row is written to ``conflicts`` for review."""
     cols = ["policy_number", "policy_id", "policy_status", "gross_written_premium", "updated_date"]
     df = _policies(spark, tables_dir)
     cut_ts = F.to_timestamp(F.lit(cut))
-    target = relational.latest_per_key(df.where(F.col("updated_date") < cut_ts), "policy_number", "updated_date")
-    changes = relational.latest_per_key(df.where(F.col("updated_date") >= cut_ts), "policy_number", "updated_date")
+    found: list = []
+    target = relational.latest_per_key(df.where(F.col("updated_date") < cut_ts), "policy_number", "updated_date",
+                                       fail_on_error, found)
+    changes = relational.latest_per_key(df.where(F.col("updated_date") >= cut_ts), "policy_number", "updated_date",
+                                        fail_on_error, found)
     out = output_dir or run_dir(spark, "crm_policy_upsert")
+    for i, tied in enumerate(found):
+        tied.write.mode("overwrite").parquet(f"{out}/conflicts/side={i}")
     target.select(*cols).write.mode("overwrite").parquet(f"{out}/snapshot_0")
     snapshot = spark.read.parquet(f"{out}/snapshot_0")
     merged = relational.keyed_load(snapshot, changes.select(*cols), "policy_number", "upsert")

@@ -94,8 +94,20 @@ def test_encryption_round_trip_restores_everything(spark):
 def test_specified_gates_raise(spark):
     folder = tables("sf0.001")
     with pytest.raises(topics.topics.MixedSchemasError):
-        topics.topic_schema_distribution(spark, folder)
-    assert topics.topic_schema_distribution(spark, folder, allow_multiple_schemas=True).count() > 0
+        topics.topic_schema_distribution(spark, folder, fail_on_error=True)
+    assert topics.topic_schema_distribution(spark, folder, allow_multiple_schemas=True, fail_on_error=True).count() > 0
+    with pytest.raises(policy_ops.relational.DuplicateKeyError):
+        policy_ops.crm_policy_upsert(spark, folder, fail_on_error=True)
+
+
+def test_upsert_keeps_one_row_per_key(spark):
+    con = duck(tables("sf0.001"))
+    result = policy_ops.crm_policy_upsert(spark, tables("sf0.001"))
+    keys = [r["policy_number"] for r in result.select("policy_number").collect()]
+    assert len(keys) == len(set(keys))
+    want = con.execute("SELECT count(DISTINCT policy_number) FROM policy_history "
+                       "WHERE policy_number IS NOT NULL AND updated_date IS NOT NULL").fetchone()[0]
+    assert len(keys) == want
 
 
 def test_schema_distribution_shares_sum_to_one(spark):
