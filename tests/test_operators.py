@@ -176,3 +176,9 @@ def test_glob_and_sync_plan(spark):
     dst = spark.createDataFrame([("a", 1, t0), ("b", 2, t0), ("e", 5, t0)], "path string, size bigint, modified timestamp")
     plan = {r["path"]: r["action"] for r in files.sync_plan(src, dst, delete_extra_files=True).collect()}
     assert plan == {"a": "skip", "b": "copy", "c": "copy", "e": "delete"}
+
+
+def test_record_count_by_delimiter(spark):
+    docs = spark.createDataFrame([("=====\nA\n=====\nB\n",), ("only one",)], "text string")
+    assert quality.record_count(docs, "text", "=====").first()["records"] == 3
+    assert quality.record_count(docs, "text").first()["records"] == 2
