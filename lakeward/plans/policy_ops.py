@@ -371,3 +371,21 @@ SELECT per.broker_id, b.broker_name, policy_rows, distinct_policies,
        row_number() OVER (ORDER BY policy_rows DESC, per.broker_id ASC NULLS LAST)::INT AS rank
 FROM per LEFT JOIN brokers b ON per.broker_id = b.broker_id
 """
+
+AUDIT_RUN_SUMMARY_SQL = """
+WITH e AS (SELECT DISTINCT event_type, "timestamp", dag_id, run_id, task_id, task_group_id, level, message,
+                           error_message, duration_seconds, details, custom_data::VARCHAR AS custom_data
+           FROM audit_events),
+t AS (SELECT *, (task_id IS NULL AND event_type IN ('JOB_SUCCESS', 'JOB_FAILURE'))
+                OR (task_id IS NOT NULL AND event_type IN ('TASK_SUCCESS', 'TASK_FAILURE')) AS terminal,
+             CASE WHEN ends_with(event_type, 'FAILURE') THEN 1 ELSE 0 END AS failure
+      FROM e)
+SELECT dag_id, run_id, task_id, count(*) AS events, count_if(event_type = 'TASK_RETRY') AS retries,
+       coalesce(arg_max(CASE WHEN failure = 1 THEN 'FAILURE' ELSE 'SUCCESS' END, ("timestamp", failure))
+                FILTER (WHERE terminal), 'INCOMPLETE') AS outcome,
+       CASE WHEN task_id IS NULL THEN max(duration_seconds) FILTER (WHERE event_type = 'JOB_END')
+            ELSE sum(duration_seconds) FILTER (WHERE event_type IN ('TASK_SUCCESS', 'TASK_FAILURE', 'TASK_RETRY'))
+       END AS total_duration,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts
+FROM t GROUP BY dag_id, run_id, task_id
+"""

@@ -55,3 +55,13 @@ UNION ALL SELECT product_id, 2, 'product_line', product_line FROM products
 UNION ALL SELECT product_id, 3, 'final_url', final_url FROM products
 UNION ALL SELECT product_id, 4, 'unit', unit FROM products
 """
+
+PRICE_OFFERING_ASSETS_SQL = """
+SELECT product_line, 'SERVICES' AS type, 'en' AS language,
+       list({'header': product_name, 'description': description, 'final_url': final_url,
+             'final_mobile_url': final_mobile_url, 'currency_code': coalesce(currency_code, 'USD'),
+             'unit': coalesce(unit, 'NONE'), 'amount_micros': base_rate_micros::BIGINT}
+            ORDER BY product_name, final_url, description, final_mobile_url, coalesce(currency_code, 'USD'),
+                     coalesce(unit, 'NONE'), base_rate_micros) AS offerings
+FROM products GROUP BY product_line
+"""

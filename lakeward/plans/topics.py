@@ -239,3 +239,28 @@ SELECT topic, "partition",
         WHERE t.topic = s.topic AND t."partition" = s."partition" AND t."offset" >= s.s AND t."offset" <= s.h - 1) AS archived
 FROM s
 """
+
+_SCHEMA_ID_CTE = """
+WITH m AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset",
+         CASE WHEN coalesce(octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00', false)
+              THEN ('0x' || substr(hex(value), 3, 8))::BIGINT
+              ELSE try_cast(trim(decode(list_filter(headers, lambda h: h.key IN ('schema-id', 'schema_id'))[1].value)) AS BIGINT)
+         END AS schema_id
+  FROM topic_messages)
+"""
+
+TOPIC_SCHEMA_USAGE_SQL = _SCHEMA_ID_CTE + """
+SELECT topic, "partition", schema_id, count(*) AS message_count, min("offset") AS first_offset,
+       max("offset") AS last_offset
+FROM m GROUP BY topic, "partition", schema_id
+"""
+
+TOPIC_SCHEMA_DISTRIBUTION_SQL = _SCHEMA_ID_CTE + """,
+p AS (SELECT topic, schema_id, count(*) AS message_count, count(DISTINCT "partition") AS partition_count
+      FROM m WHERE schema_id IS NOT NULL GROUP BY topic, schema_id)
+SELECT topic, schema_id, message_count, message_count / sum(message_count) OVER (PARTITION BY topic) AS share,
+       partition_count,
+       row_number() OVER (PARTITION BY topic ORDER BY message_count DESC, schema_id) = 1 AS is_dominant
+FROM p
+"""
