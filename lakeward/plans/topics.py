@@ -264,3 +264,28 @@ SELECT topic, schema_id, message_count, message_count / sum(message_count) OVER
        row_number() OVER (PARTITION BY topic ORDER BY message_count DESC, schema_id) = 1 AS is_dominant
 FROM p
 """
+
+# Cleaning keeps only bytes 0x20-0x7E, tab, LF and CR (every byte of a multi-byte or
+# invalid sequence goes), so the reference filters bytes instead of decoding text.
+_CLEAN_BYTES = ("replace(array_to_string(list_transform(list_filter(regexp_extract_all(hex({b}), '..'), "
+                "lambda h: ('0x' || h)::INT BETWEEN 32 AND 126 OR ('0x' || h)::INT IN (9, 10, 13)), "
+                "lambda h: chr(('0x' || h)::INT)), ''), '|', '¦')")
+
+TOPIC_PIPE_LINES_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp", "key", value,
+         coalesce(octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00', false) AS framed,
+         CASE WHEN coalesce(octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00', false)
+              THEN ('0x' || substr(hex(value), 3, 8))::BIGINT
+              ELSE try_cast(trim(decode(list_filter(headers, lambda h: h.key IN ('schema-id', 'schema_id'))[1].value)) AS BIGINT)
+         END AS schema_id
+  FROM topic_messages)
+SELECT topic, "partition", "offset",
+       concat_ws('|', {topic}, "partition"::VARCHAR, "offset"::VARCHAR,
+                 strftime("timestamp", '%Y-%m-%dT%H:%M:%S.%f+00:00'),
+                 CASE WHEN "key" IS NULL THEN 'NULL' ELSE {key} END,
+                 CASE WHEN value IS NULL THEN 'NULL' WHEN framed THEN {body} ELSE {value} END,
+                 schema_id::VARCHAR) AS line
+FROM m
+""".format(topic=_CLEAN_BYTES.format(b="topic::BLOB"), key=_CLEAN_BYTES.format(b='"key"'),
+           body=_CLEAN_BYTES.format(b="unhex(substr(hex(value), 11))"), value=_CLEAN_BYTES.format(b="value"))

@@ -63,6 +63,7 @@ WITH_SQL = [
     (topics, "topic_schema_ids", "TOPIC_SCHEMA_IDS_SQL"),
     (topics, "topic_backfill_rounds", "TOPIC_BACKFILL_ROUNDS_SQL"),
     (topics, "topic_schema_usage", "TOPIC_SCHEMA_USAGE_SQL"),
+    (topics, "topic_pipe_lines", "TOPIC_PIPE_LINES_SQL"),
     (topics, "topic_schema_distribution", "TOPIC_SCHEMA_DISTRIBUTION_SQL"),
     (policy_ops, "audit_run_summary", "AUDIT_RUN_SUMMARY_SQL"),
     (landing, "landing_delivery_check", "LANDING_DELIVERY_CHECK_SQL"),
