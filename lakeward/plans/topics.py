@@ -289,3 +289,28 @@ SELECT topic, "partition", "offset",
 FROM m
 """.format(topic=_CLEAN_BYTES.format(b="topic::BLOB"), key=_CLEAN_BYTES.format(b='"key"'),
            body=_CLEAN_BYTES.format(b="unhex(substr(hex(value), 11))"), value=_CLEAN_BYTES.format(b="value"))
+
+TOPIC_DECODE_MESSAGES_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") topic, "partition", "offset", "timestamp", "key", value,
+         coalesce(octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00', false) AS framed,
+         CASE WHEN coalesce(octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00', false)
+              THEN ('0x' || substr(hex(value), 3, 8))::BIGINT
+              ELSE try_cast(trim(decode(list_filter(headers, lambda h: h.key IN ('schema-id', 'schema_id'))[1].value)) AS BIGINT)
+         END AS schema_id
+  FROM topic_messages),
+b AS (SELECT *, CASE WHEN framed THEN try_cast(try(decode(unhex(substr(hex(value), 11)))) AS JSON) END AS js FROM m),
+c AS (SELECT *, framed AND schema_id IN (101, 102, 205, 311, 312) AND js IS NOT NULL AND json_type(js) = 'OBJECT'
+                AND coalesce(json_type(js, '$.event') IN ('VARCHAR', 'NULL'), true)
+                AND coalesce(json_type(js, '$.policy_number') IN ('VARCHAR', 'NULL'), true)
+                AND coalesce(json_type(js, '$.note') IN ('VARCHAR', 'NULL'), true)
+                AND coalesce(json_type(js, '$.amount') IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'), true) AS ok
+      FROM b)
+SELECT topic, "partition", "offset", "timestamp", "key", schema_id,
+       CASE WHEN NOT framed THEN 'UNFRAMED' WHEN ok THEN 'OK' ELSE 'DESERIALIZATION_FAILED' END AS status,
+       CASE WHEN ok THEN json_extract_string(js, '$.event') END AS event,
+       CASE WHEN ok THEN json_extract_string(js, '$.policy_number') END AS policy_number,
+       CASE WHEN ok THEN (js ->> '$.amount')::DOUBLE END AS amount,
+       CASE WHEN ok THEN json_extract_string(js, '$.note') END AS note
+FROM c
+"""

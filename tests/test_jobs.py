@@ -64,6 +64,7 @@ WITH_SQL = [
     (topics, "topic_backfill_rounds", "TOPIC_BACKFILL_ROUNDS_SQL"),
     (topics, "topic_schema_usage", "TOPIC_SCHEMA_USAGE_SQL"),
     (topics, "topic_pipe_lines", "TOPIC_PIPE_LINES_SQL"),
+    (topics, "topic_decode_messages", "TOPIC_DECODE_MESSAGES_SQL"),
     (knowledge, "kb_section_parse", "KB_SECTION_PARSE_SQL"),
     (topics, "topic_schema_distribution", "TOPIC_SCHEMA_DISTRIBUTION_SQL"),
     (policy_ops, "audit_run_summary", "AUDIT_RUN_SUMMARY_SQL"),
