@@ -72,6 +72,8 @@ WITH_SQL = [
     (policy_ops, "audit_run_summary", "AUDIT_RUN_SUMMARY_SQL"),
     (landing, "landing_delivery_check", "LANDING_DELIVERY_CHECK_SQL"),
     (checks, "policy_dependency_check", "POLICY_DEPENDENCY_CHECK_SQL"),
+    (checks, "data_quality_report", "DATA_QUALITY_REPORT_SQL"),
+    (checks, "policy_validation_summary", "POLICY_VALIDATION_SUMMARY_SQL"),
     (products, "price_offering_assets", "PRICE_OFFERING_ASSETS_SQL"),
 ]
 
