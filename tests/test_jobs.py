@@ -16,6 +16,7 @@ from lakeward.plans import (api_logs, audience, checks, custom, knowledge, landi
 
 WITH_SQL = [
     (policy_text, "policy_run_metadata", "POLICY_RUN_METADATA_SQL"),
+    (policy_text, "policy_text_quality_check", "POLICY_TEXT_QUALITY_CHECK_SQL"),
     (policy_text, "policy_history_to_text", "POLICY_HISTORY_TO_TEXT_SQL"),
     (checks, "policy_source_validation", "POLICY_SOURCE_VALIDATION_SQL"),
     (checks, "policy_schema_validation", "POLICY_SCHEMA_VALIDATION_SQL"),
