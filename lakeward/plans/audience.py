@@ -157,3 +157,14 @@ SELECT contact_id,
        country_code, postal_code
 FROM audience_contacts WHERE snapshot_date = DATE '2026-12-21'
 """
+
+# Ciphertext is random, so the reference states the deterministic counts of the round trip.
+COLUMN_ENCRYPTION_ROUNDTRIP_SQL = """
+SELECT column_name, count(*) AS total_rows, count_if(n > 1) AS encrypted_rows,
+       count(*) - count_if(n > 1) AS passthrough_rows, 0::BIGINT AS mismatches
+FROM (SELECT 'email' AS column_name, length(regexp_replace(email, '[^A-Za-z0-9]', '', 'g')) AS n FROM audience_contacts
+      UNION ALL SELECT 'phone', length(regexp_replace(phone, '[^A-Za-z0-9]', '', 'g')) FROM audience_contacts
+      UNION ALL SELECT 'first_name', length(regexp_replace(first_name, '[^A-Za-z0-9]', '', 'g')) FROM audience_contacts
+      UNION ALL SELECT 'last_name', length(regexp_replace(last_name, '[^A-Za-z0-9]', '', 'g')) FROM audience_contacts)
+GROUP BY column_name
+"""

@@ -137,3 +137,24 @@ def ordered_batch_delivery(spark: SparkSession, tables_dir: str, batch_size: int
     stored = spark.read.parquet(f"{out}/receipts")
     custom.delivery_summary(stored).write.mode("overwrite").json(f"{out}/summary")
     return stored
+
+PER_GROUP_COMPUTE_SQL = """
+WITH e AS (SELECT DISTINCT dag_id, run_id, task_id, event_type, "timestamp", duration_seconds, message
+           FROM audit_events)
+SELECT dag_id, run_id, count(DISTINCT task_id) AS tasks,
+       count(DISTINCT task_id) FILTER (WHERE event_type = 'TASK_FAILURE') AS failed_tasks,
+       count_if(event_type = 'TASK_RETRY') AS retries,
+       (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 1e6 AS wall_seconds,
+       bool_or(event_type IN ('JOB_SUCCESS', 'JOB_FAILURE', 'JOB_END')) AS finished
+FROM e GROUP BY dag_id, run_id
+"""
+
+ORDERED_BATCH_DELIVERY_SQL = """
+WITH n AS (SELECT policy_number, ceil(row_number() OVER (ORDER BY created_date, policy_number NULLS FIRST, policy_id,
+                                                          updated_date NULLS FIRST) / 1000)::BIGINT AS batch_number
+           FROM policy_history)
+SELECT batch_number, count(*) AS rows,
+       CASE WHEN count_if(policy_number IS NULL) > 0 THEN 'FAILED' ELSE 'SUCCEEDED' END AS status,
+       CASE WHEN count_if(policy_number IS NULL) > 0 THEN 'ValueError: record without policy number in batch' END AS error
+FROM n GROUP BY batch_number
+"""

@@ -389,3 +389,38 @@ SELECT dag_id, run_id, task_id, count(*) AS events, count_if(event_type = 'TASK_
        min("timestamp") AS first_ts, max("timestamp") AS last_ts
 FROM t GROUP BY dag_id, run_id, task_id
 """
+
+STAGED_PARTITION_WRITE_SQL = """
+SELECT DATE '2026-10-29' AS run_dt, policy_id, policy_number, created_date FROM policy_history
+WHERE created_date >= TIMESTAMPTZ '2026-10-01 00:00:00+00'
+"""
+
+REPORTING_EXTRACT_BUILD_SQL = """
+SELECT * FROM (VALUES
+  ('policy_id', 'bigint', (SELECT count_if(policy_id IS NULL) > 0 FROM policy_history)),
+  ('policy_number', 'string', (SELECT count_if(policy_number IS NULL) > 0 FROM policy_history)),
+  ('company_name', 'string', (SELECT count_if(company_name IS NULL) > 0 FROM policy_history)),
+  ('policy_type_id', 'bigint', (SELECT count_if(policy_type_id IS NULL) > 0 FROM policy_history)),
+  ('broker_id', 'bigint', (SELECT count_if(broker_id IS NULL) > 0 FROM policy_history)),
+  ('underwriter_id', 'bigint', (SELECT count_if(underwriter_id IS NULL) > 0 FROM policy_history)),
+  ('product_id', 'bigint', (SELECT count_if(product_id IS NULL) > 0 FROM policy_history)),
+  ('coverage_territory', 'string', (SELECT count_if(coverage_territory IS NULL) > 0 FROM policy_history)),
+  ('coverage_limits', 'string', (SELECT count_if(coverage_limits IS NULL) > 0 FROM policy_history)),
+  ('policy_status', 'string', (SELECT count_if(policy_status IS NULL) > 0 FROM policy_history)),
+  ('policy_start_date', 'date', (SELECT count_if(policy_start_date IS NULL) > 0 FROM policy_history)),
+  ('policy_end_date', 'date', (SELECT count_if(policy_end_date IS NULL) > 0 FROM policy_history)),
+  ('gross_written_premium', 'string', (SELECT count_if(gross_written_premium IS NULL) > 0 FROM policy_history)),
+  ('net_written_premium', 'string', (SELECT count_if(net_written_premium IS NULL) > 0 FROM policy_history)),
+  ('deductible_amount', 'string', (SELECT count_if(deductible_amount IS NULL) > 0 FROM policy_history)),
+  ('retention_amount', 'string', (SELECT count_if(retention_amount IS NULL) > 0 FROM policy_history)),
+  ('created_date', 'timestamp', (SELECT count_if(created_date IS NULL) > 0 FROM policy_history)),
+  ('updated_date', 'timestamp', (SELECT count_if(updated_date IS NULL) > 0 FROM policy_history)),
+  ('is_deleted', 'boolean', (SELECT count_if(is_deleted IS NULL) > 0 FROM policy_history))
+) AS c(column_name, data_type, nullable)
+"""
+
+SQL_SCRIPT_RUN_SQL = """
+SELECT policy_status, count(*) AS policies, sum(gross_written_premium) AS gross_premium, 'a;b' AS separator_check
+FROM policy_history WHERE gross_written_premium > 0 AND created_date >= TIMESTAMPTZ '2026-01-01 00:00:00+00'
+GROUP BY policy_status
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeward.plans.topics import TOPIC_PIPE_LINES_SQL
 from lakeward.session import prepare, run_dir
 from lakeward.sources.tables import load
 from lakeward.streaming import arrivals, publish, topics
@@ -66,3 +67,9 @@ def message_publish(spark: SparkSession, tables_dir: str, topic_name: str = "pol
     return messages
 
 
+TOPIC_ARCHIVE_STREAM_SQL = """
+WITH lines AS (""" + TOPIC_PIPE_LINES_SQL + """),
+b AS (SELECT topic, "partition", max(last_offset) AS last FROM consumer_offsets GROUP BY ALL)
+SELECT l.topic, l."partition", l."offset", l.line FROM lines l LEFT JOIN b USING (topic, "partition")
+WHERE b.last IS NULL OR l."offset" > b.last
+"""

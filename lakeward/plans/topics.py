@@ -314,3 +314,13 @@ SELECT topic, "partition", "offset", "timestamp", "key", schema_id,
        CASE WHEN ok THEN json_extract_string(js, '$.note') END AS note
 FROM c
 """
+
+TOPIC_ARCHIVE_BATCH_SQL = """
+WITH plan AS (""" + TOPIC_OFFSET_PLAN_SQL + """),
+b AS (SELECT DISTINCT ON (topic, "partition") topic, "partition", last_offset, status FROM consumer_offsets)
+SELECT topic, "partition", end_offset AS last_offset, 'COMMITTED' AS status FROM plan
+UNION ALL
+SELECT topic, "partition", last_offset, status FROM b
+WHERE (topic, "partition") NOT IN (SELECT (topic, "partition") FROM plan)
+"""
+

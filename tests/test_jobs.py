@@ -76,6 +76,14 @@ WITH_SQL = [
     (checks, "data_quality_report", "DATA_QUALITY_REPORT_SQL"),
     (checks, "policy_validation_summary", "POLICY_VALIDATION_SUMMARY_SQL"),
     (products, "price_offering_assets", "PRICE_OFFERING_ASSETS_SQL"),
+    (audience, "column_encryption_roundtrip", "COLUMN_ENCRYPTION_ROUNDTRIP_SQL"),
+    (policy_ops, "staged_partition_write", "STAGED_PARTITION_WRITE_SQL"),
+    (policy_ops, "reporting_extract_build", "REPORTING_EXTRACT_BUILD_SQL"),
+    (policy_ops, "sql_script_run", "SQL_SCRIPT_RUN_SQL"),
+    (topics, "topic_archive_batch", "TOPIC_ARCHIVE_BATCH_SQL"),
+    (streams, "topic_archive_stream", "TOPIC_ARCHIVE_STREAM_SQL"),
+    (custom, "per_group_compute", "PER_GROUP_COMPUTE_SQL"),
+    (custom, "ordered_batch_delivery", "ORDERED_BATCH_DELIVERY_SQL"),
 ]
 
 SCALES = ["sf0.001", "odd"]
