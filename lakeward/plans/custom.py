@@ -158,3 +158,17 @@ SELECT batch_number, count(*) AS rows,
        CASE WHEN count_if(policy_number IS NULL) > 0 THEN 'ValueError: record without policy number in batch' END AS error
 FROM n GROUP BY batch_number
 """
+
+USER_ROW_TRANSFORM_SQL = """
+SELECT policy_id, policy_number,
+       CASE WHEN company_name IS NULL THEN NULL
+            ELSE array_to_string(list_filter(regexp_split_to_array(company_name,
+                   '[\\s\\x{0B}\\x{1C}-\\x{1F}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]+'),
+                   lambda x: x <> ''), ' ') END AS company_name_clean,
+       CASE WHEN gross_written_premium > 0 AND net_written_premium IS NOT NULL
+            THEN net_written_premium::DOUBLE / gross_written_premium::DOUBLE END AS premium_ratio,
+       CASE WHEN gross_written_premium IS NULL THEN NULL WHEN gross_written_premium <= 0 THEN 'none'
+            WHEN gross_written_premium <= 10000 THEN 'small' WHEN gross_written_premium <= 100000 THEN 'medium'
+            ELSE 'large' END AS premium_band
+FROM policy_history
+"""
