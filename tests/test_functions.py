@@ -15,6 +15,7 @@ def one(spark, column):
 
 
 def test_phone_hash_adds_country_prefix(spark):
+    # The phone numbers and addresses in these tests are made up for the tests.
     assert one(spark, privacy.hash_phone(F.lit("(555) 010-0000"))) == hashlib.sha256(b"15550100000").hexdigest()
     assert one(spark, privacy.hash_phone(F.lit("no digits"))) == hashlib.sha256(b"").hexdigest()
     assert one(spark, privacy.hash_phone(F.lit(None).cast("string"))) is None
@@ -43,7 +44,7 @@ def test_hmac_signature_matches_standard_library(spark):
 
 
 def test_encrypt_then_decrypt_restores_and_passes_through(spark):
-    key = bytes(range(32))
+    key = bytes(range(32))  # a made-up key for the test
     df = spark.createDataFrame([("alice@example.com",), ("",), ("-",), (None,), ("a",)], "v string")
     enc = df.select("v", privacy.encrypt_value("v", key).alias("e"))
     rows = enc.select("v", "e", privacy.decrypt_value("e", key).alias("d")).collect()

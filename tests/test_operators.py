@@ -144,6 +144,7 @@ def test_chunks_cover_the_page_text(spark):
 
 
 def test_security_tags(spark):
+    # Made-up personal, card and health snippets for the test (a reserved SSN range and a test card number).
     df = spark.createDataFrame([("SSN: 900-10-1000",), ("card 4111 1111 1111 1111",), ("patient diagnosis",), ("hello",)],
                                "t string")
     assert [r[0] for r in df.select(documents.security_tags(F.col("t"))).collect()] == ["PII", "PCI", "PHI", "PUBLIC"]
