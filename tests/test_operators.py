@@ -183,3 +183,33 @@ def test_record_count_by_delimiter(spark):
     docs = spark.createDataFrame([("=====\nA\n=====\nB\n",), ("only one",)], "text string")
     assert quality.record_count(docs, "text", "=====").first()["records"] == 3
     assert quality.record_count(docs, "text").first()["records"] == 2
+
+
+def test_response_checks_by_path_and_pattern(spark):
+    from lakeward.plans.api_logs import check_responses
+    df = spark.createDataFrame([(1, 200, '{"status": "DONE"}'), (2, 500, '{"status": "DONE"}'), (3, None, "<html>ok</html>"),
+                                (4, 200, "<html>ok</html>")], "request_id int, status_code int, body string")
+    by_path = {r["request_id"]: (r["status_ok"], r["value"], r["passed"])
+               for r in check_responses(df, [200], "status", "DONE", None).collect()}
+    assert by_path == {1: (True, "DONE", True), 2: (False, "DONE", False), 3: (False, None, False), 4: (True, None, False)}
+    by_pattern = {r["request_id"]: r["passed"] for r in check_responses(df, [200], None, None, "ok<").collect()}
+    assert by_pattern == {1: False, 2: False, 3: False, 4: True}
+
+
+def test_readiness_of_missing_table_and_schema_contract(spark):
+    missing = quality.table_ready(spark, None).first()
+    assert (missing["exists"], missing["row_count"], missing["ready"]) == (False, 0, False)
+    t = spark.createDataFrame([("a", None), (None, 1)], "name string, n int")
+    contract = [("t", "name", "string", False), ("t", "n", "integer", True), ("t", "gone", "string", True)]
+    rows = {r["column_name"]: (r["present"], r["type_ok"], r["null_count"], r["passed"])
+            for r in quality.schema_contract({"t": t}, contract).collect()}
+    assert rows == {"name": (True, True, 1, False), "n": (True, True, 1, True), "gone": (False, False, 0, False)}
+
+
+def test_readiness_summary_needs_required_and_minimum(spark):
+    checks = spark.createDataFrame([("a", True, True), ("b", True, False), ("c", False, True)],
+                                   "dependency string, required boolean, met boolean")
+    assert {r["ready"] for r in quality.readiness_summary(checks, 1).collect()} == {False}
+    ok = checks.where("dependency <> 'b'")
+    assert {r["ready"] for r in quality.readiness_summary(ok, 2).collect()} == {True}
+    assert {r["ready"] for r in quality.readiness_summary(ok, 3).collect()} == {False}
