@@ -65,25 +65,29 @@ def audience_email_delta(spark: SparkSession, tables_dir: str, current_date: str
 def column_encryption_roundtrip(spark: SparkSession, tables_dir: str, encr_columns: list[str] | None = None,
                                 key: bytes | None = None, output_dir: str | None = None) -> DataFrame:
     """Encrypt the listed contact columns (AES-GCM, a fresh random 256-bit key unless one
-    is given), write the encrypted table, read it back, decrypt, and report per column
-    total, encrypted, passed-through and mismatching rows. Unknown columns are skipped;
-    an encryption failure fails the job."""
+    is given), write the encrypted table, then decrypt what was stored and report per
+    column total, encrypted, passed-through and mismatching rows. Unknown columns are
+    skipped; an encryption failure fails the job.
+
+    Beside each ciphertext the table keeps a keyed digest (HMAC under the job's key) of
+    the original value, so the round trip is verified from the stored table alone, in
+    one pass and without joining it back to the plaintext."""
     prepare(spark)
     key = key or os.urandom(32)
     contacts = load(spark, tables_dir, "audience_contacts")
     columns = [c for c in (encr_columns or CONTACT_COLUMNS) if c in contacts.columns]
-    original = contacts.withColumn("_row", F.monotonically_increasing_id())
-    encrypted = original.select("_row", *[privacy.encrypt_value(c, key).alias(c) for c in columns])
+    protected = contacts.select(*[c for c in contacts.columns if c not in columns],
+                                *[privacy.encrypt_value(c, key).alias(c) for c in columns],
+                                *[privacy.hmac_sha256_hex(c, key).alias(f"_digest_{c}") for c in columns])
     out = output_dir or run_dir(spark, "column_encryption_roundtrip")
-    encrypted.write.mode("overwrite").parquet(f"{out}/encrypted")
+    protected.write.mode("overwrite").parquet(f"{out}/encrypted")
     stored = spark.read.parquet(f"{out}/encrypted")
-    decrypted = stored.select("_row", *[privacy.decrypt_value(c, key).alias(f"_d_{c}") for c in columns])
-    joined = original.select("_row", *columns).join(decrypted, "_row")
     aggs = []
     for i, c in enumerate(columns):
+        restored = privacy.hmac_sha256_hex(privacy.decrypt_value(c, key), key)
         aggs += [F.count_if(privacy.is_encryptable(c)).alias(f"e{i}"),
-                 F.count_if(~F.col(c).eqNullSafe(F.col(f"_d_{c}"))).alias(f"m{i}")]
-    wide = joined.agg(F.count(F.lit(1)).alias("total_rows"), *aggs)
+                 F.count_if(~restored.eqNullSafe(F.col(f"_digest_{c}"))).alias(f"m{i}")]
+    wide = stored.agg(F.count(F.lit(1)).alias("total_rows"), *aggs)
     rows = [wide.select(F.lit(c).alias("column_name"), "total_rows", F.col(f"e{i}").alias("encrypted_rows"),
                         (F.col("total_rows") - F.col(f"e{i}")).alias("passthrough_rows"),
                         F.col(f"m{i}").alias("mismatches")) for i, c in enumerate(columns)]
