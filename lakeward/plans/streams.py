@@ -73,3 +73,23 @@ b AS (SELECT topic, "partition", max(last_offset) AS last FROM consumer_offsets
 SELECT l.topic, l."partition", l."offset", l.line FROM lines l LEFT JOIN b USING (topic, "partition")
 WHERE b.last IS NULL OR l."offset" > b.last
 """
+
+# Each policy column with how it is spelled inside the message JSON.
+_MESSAGE_FIELDS = [
+    ("policy_id", "{c}::VARCHAR"), ("policy_number", "to_json({c})"), ("company_name", "to_json({c})"),
+    ("policy_type_id", "{c}::VARCHAR"), ("broker_id", "{c}::VARCHAR"), ("underwriter_id", "{c}::VARCHAR"),
+    ("product_id", "{c}::VARCHAR"), ("coverage_territory", "to_json({c})"), ("coverage_limits", "to_json({c})"),
+    ("policy_status", "to_json({c})"), ("policy_start_date", "'\"' || strftime({c}, '%Y-%m-%d') || '\"'"),
+    ("policy_end_date", "'\"' || strftime({c}, '%Y-%m-%d') || '\"'"), ("gross_written_premium", "{c}::VARCHAR"),
+    ("net_written_premium", "{c}::VARCHAR"), ("deductible_amount", "{c}::VARCHAR"), ("retention_amount", "{c}::VARCHAR"),
+    ("created_date", "'\"' || strftime({c}, '%Y-%m-%dT%H:%M:%S.%f') || 'Z\"'"),
+    ("updated_date", "'\"' || strftime({c}, '%Y-%m-%dT%H:%M:%S.%f') || 'Z\"'"), ("is_deleted", "{c}::VARCHAR"),
+]
+
+MESSAGE_PUBLISH_SQL = """
+SELECT 'policy.versions' AS topic, policy_number AS key,
+       '{{' || array_to_string(list_filter([{members}], lambda m: m IS NOT NULL), ',') || '}}' AS value,
+       MAP {{'source': 'policy_history', 'content_type': 'application/json'}} AS attributes
+FROM policy_history
+""".format(members=", ".join(
+    f"CASE WHEN {c} IS NULL THEN NULL ELSE '\"{c}\":' || {spelling.format(c=c)} END" for c, spelling in _MESSAGE_FIELDS))

@@ -82,6 +82,7 @@ WITH_SQL = [
     (policy_ops, "sql_script_run", "SQL_SCRIPT_RUN_SQL"),
     (topics, "topic_archive_batch", "TOPIC_ARCHIVE_BATCH_SQL"),
     (streams, "topic_archive_stream", "TOPIC_ARCHIVE_STREAM_SQL"),
+    (streams, "message_publish", "MESSAGE_PUBLISH_SQL"),
     (custom, "per_group_compute", "PER_GROUP_COMPUTE_SQL"),
     (custom, "user_row_transform", "USER_ROW_TRANSFORM_SQL"),
     (custom, "ordered_batch_delivery", "ORDERED_BATCH_DELIVERY_SQL"),
