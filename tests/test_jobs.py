@@ -69,6 +69,7 @@ WITH_SQL = [
     (knowledge, "kb_section_parse", "KB_SECTION_PARSE_SQL"),
     (knowledge, "kb_document_catalog", "KB_DOCUMENT_CATALOG_SQL"),
     (knowledge, "kb_document_pages", "KB_DOCUMENT_PAGES_SQL"),
+    (knowledge, "attachment_blob_split", "ATTACHMENT_BLOB_SPLIT_SQL"),
     (topics, "topic_schema_distribution", "TOPIC_SCHEMA_DISTRIBUTION_SQL"),
     (policy_ops, "audit_run_summary", "AUDIT_RUN_SUMMARY_SQL"),
     (landing, "landing_delivery_check", "LANDING_DELIVERY_CHECK_SQL"),
