@@ -36,6 +36,7 @@ WITH_SQL = [
     (api_logs, "crm_error_classification", "CRM_ERROR_CLASSIFICATION_SQL"),
     (api_logs, "api_response_check", "API_RESPONSE_CHECK_SQL"),
     (api_logs, "json_path_extract", "JSON_PATH_EXTRACT_SQL"),
+    (api_logs, "payload_signatures", "PAYLOAD_SIGNATURES_SQL"),
     (policy_ops, "daily_policy_counts", "DAILY_POLICY_COUNTS_SQL"),
     (policy_ops, "policy_version_summary", "POLICY_VERSION_SUMMARY_SQL"),
     (policy_ops, "broker_concentration", "BROKER_CONCENTRATION_SQL"),
