@@ -207,8 +207,8 @@ def table_lifecycle_ops(spark: SparkSession, tables_dir: str, table_name: str |
     def step(operation: str, if_exists: str = "raise"):
         try:
             outcome = sinks.table_op(spark, operation, name, if_exists, source)
-        except sinks.TableExistsError as exc:
-            outcome = f"error: {exc}"
+        except sinks.TableExistsError:
+            outcome = "error: table exists" if operation == "create" else "error: table missing"
         rows = spark.table(name).count() if sinks.table_exists(spark, name) else None
         log.append((len(log) + 1, operation, if_exists, outcome, rows))
 
@@ -424,3 +424,36 @@ SELECT policy_status, count(*) AS policies, sum(gross_written_premium) AS gross_
 FROM policy_history WHERE gross_written_premium > 0 AND created_date >= TIMESTAMPTZ '2026-01-01 00:00:00+00'
 GROUP BY policy_status
 """
+
+TABLE_LIFECYCLE_OPS_SQL = """
+WITH n AS (SELECT count(*) AS rows FROM policy_types)
+SELECT step, operation, if_exists, outcome, row_count FROM (VALUES
+  (1, 'create', 'raise', 'created', (SELECT rows FROM n)),
+  (2, 'exists', 'raise', 'exists', (SELECT rows FROM n)),
+  (3, 'create', 'raise', 'error: table exists', (SELECT rows FROM n)),
+  (4, 'create', 'ignore', 'kept', (SELECT rows FROM n)),
+  (5, 'create', 'replace', 'replaced', (SELECT rows FROM n)),
+  (6, 'truncate', 'raise', 'truncated', 0),
+  (7, 'drop', 'raise', 'dropped', NULL),
+  (8, 'exists', 'raise', 'absent', NULL)
+) AS t(step, operation, if_exists, outcome, row_count)
+"""
+
+# Latest version per policy number on each side of the cut; ties on the update time keep
+# the largest row, compared column by column in table order with nulls lowest.
+_LATEST_ORDER = "updated_date DESC, " + ", ".join(f"{c} DESC NULLS LAST" for c in (
+    "policy_id", "company_name", "policy_type_id", "broker_id", "underwriter_id", "product_id", "coverage_territory",
+    "coverage_limits", "policy_status", "policy_start_date", "policy_end_date", "gross_written_premium",
+    "net_written_premium", "deductible_amount", "retention_amount", "created_date", "updated_date", "is_deleted"))
+
+CRM_POLICY_UPSERT_SQL = f"""
+WITH v AS (SELECT * FROM policy_history WHERE policy_number IS NOT NULL AND updated_date IS NOT NULL),
+t AS (SELECT * FROM v WHERE updated_date < TIMESTAMPTZ '2026-07-01 00:00:00+00'
+      QUALIFY row_number() OVER (PARTITION BY policy_number ORDER BY {_LATEST_ORDER}) = 1),
+c AS (SELECT * FROM v WHERE updated_date >= TIMESTAMPTZ '2026-07-01 00:00:00+00'
+      QUALIFY row_number() OVER (PARTITION BY policy_number ORDER BY {_LATEST_ORDER}) = 1)
+SELECT policy_number, policy_id, policy_status, gross_written_premium, updated_date FROM c
+UNION ALL
+SELECT policy_number, policy_id, policy_status, gross_written_premium, updated_date FROM t
+WHERE policy_number NOT IN (SELECT policy_number FROM c)
+"""

@@ -82,6 +82,8 @@ WITH_SQL = [
     (policy_ops, "staged_partition_write", "STAGED_PARTITION_WRITE_SQL"),
     (policy_ops, "reporting_extract_build", "REPORTING_EXTRACT_BUILD_SQL"),
     (policy_ops, "sql_script_run", "SQL_SCRIPT_RUN_SQL"),
+    (policy_ops, "table_lifecycle_ops", "TABLE_LIFECYCLE_OPS_SQL"),
+    (policy_ops, "crm_policy_upsert", "CRM_POLICY_UPSERT_SQL"),
     (topics, "topic_archive_batch", "TOPIC_ARCHIVE_BATCH_SQL"),
     (streams, "topic_archive_stream", "TOPIC_ARCHIVE_STREAM_SQL"),
     (streams, "message_publish", "MESSAGE_PUBLISH_SQL"),
