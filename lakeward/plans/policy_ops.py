@@ -123,11 +123,11 @@ def crm_policy_upsert(spark: SparkSession, tables_dir: str, cut: str = "2026-07-
     df = _policies(spark, tables_dir)
     cut_ts = F.to_timestamp(F.lit(cut))
     found: list = []
+    out = output_dir or run_dir(spark, "crm_policy_upsert")
     target = relational.latest_per_key(df.where(F.col("updated_date") < cut_ts), "policy_number", "updated_date",
-                                       fail_on_error, found)
+                                       fail_on_error, found, f"{out}/candidates/side=0")
     changes = relational.latest_per_key(df.where(F.col("updated_date") >= cut_ts), "policy_number", "updated_date",
-                                        fail_on_error, found)
-    out = output_dir or run_dir(spark, "crm_policy_upsert")
+                                        fail_on_error, found, f"{out}/candidates/side=1")
     for i, tied in enumerate(found):
         tied.write.mode("overwrite").parquet(f"{out}/conflicts/side={i}")
     target.select(*cols).write.mode("overwrite").parquet(f"{out}/snapshot_0")
