@@ -154,12 +154,27 @@ def topic_backfill_rounds(spark: SparkSession, tables_dir: str, max_messages: in
                          F.coalesce(F.col("archived"), F.lit(0)).cast("bigint").alias("archived"))
 
 
+class MessageRejected(ValueError):
+    """A message the processor refuses, with a fixed reason."""
+
+
 def parse_policy_message(record: dict) -> str:
-    """Default message processor: the JSON body's event and policy number."""
-    body = json.loads(record["body"])
-    if not isinstance(body, dict) or not body.get("policy_number"):
-        raise ValueError("message has no policy number")
-    return f"{body.get('event')}:{body['policy_number']}"
+    """Default message processor: ``event:policy_number`` of a JSON object body (an
+    event that is not text is left empty); other messages are rejected with a reason."""
+    raw = record["body"]
+    if raw is None:
+        raise MessageRejected("empty message")
+    try:
+        body = json.loads(raw)
+    except ValueError:
+        raise MessageRejected("invalid JSON") from None
+    if not isinstance(body, dict):
+        raise MessageRejected("not a JSON object")
+    number = body.get("policy_number")
+    if not isinstance(number, str) or not number:
+        raise MessageRejected("no policy number")
+    event = body.get("event")
+    return f"{event if isinstance(event, str) else ''}:{number}"
 
 
 def consume(log: DataFrame, bookmarks: DataFrame, message_processor: Callable[[dict], str],
@@ -324,3 +339,24 @@ SELECT topic, "partition", last_offset, status FROM b
 WHERE (topic, "partition") NOT IN (SELECT (topic, "partition") FROM plan)
 """
 
+
+MESSAGE_CONSUME_SQL = """
+WITH plan AS (""" + TOPIC_OFFSET_PLAN_SQL.replace("start_offset + 999", "start_offset + 99") + """),
+m AS (SELECT DISTINCT ON (t.topic, t."partition", t."offset") t.topic, t."partition", t."offset", t.value
+      FROM topic_messages t JOIN plan p ON t.topic = p.topic AND t."partition" = p."partition"
+      WHERE t."offset" BETWEEN p.start_offset AND p.end_offset),
+b AS (SELECT *, CASE WHEN coalesce(octet_length(value) >= 5 AND substr(hex(value), 1, 2) = '00', false)
+                     THEN unhex(substr(hex(value), 11)) ELSE value END AS payload FROM m),
+j AS (SELECT *, try_cast(try(decode(payload)) AS JSON) AS js FROM b),
+k AS (SELECT *, CASE WHEN value IS NULL THEN 'empty message'
+                     WHEN js IS NULL THEN 'invalid JSON'
+                     WHEN json_type(js) <> 'OBJECT' THEN 'not a JSON object'
+                     WHEN coalesce(json_type(js, '$.policy_number') <> 'VARCHAR', true)
+                          OR (js ->> '$.policy_number') = '' THEN 'no policy number' END AS reason
+      FROM j)
+SELECT topic, "partition", "offset", CASE WHEN reason IS NULL THEN 'PROCESSED' ELSE 'ERROR' END AS status,
+       CASE WHEN reason IS NULL THEN coalesce(CASE WHEN json_type(js, '$.event') = 'VARCHAR' THEN js ->> '$.event' END, '')
+                                     || ':' || (js ->> '$.policy_number') END AS result,
+       CASE WHEN reason IS NOT NULL THEN 'MessageRejected: ' || reason END AS error
+FROM k
+"""

@@ -67,6 +67,7 @@ WITH_SQL = [
     (topics, "topic_schema_usage", "TOPIC_SCHEMA_USAGE_SQL"),
     (topics, "topic_pipe_lines", "TOPIC_PIPE_LINES_SQL"),
     (topics, "topic_decode_messages", "TOPIC_DECODE_MESSAGES_SQL"),
+    (topics, "message_consume", "MESSAGE_CONSUME_SQL"),
     (knowledge, "kb_section_parse", "KB_SECTION_PARSE_SQL"),
     (knowledge, "kb_document_catalog", "KB_DOCUMENT_CATALOG_SQL"),
     (knowledge, "kb_document_pages", "KB_DOCUMENT_PAGES_SQL"),
