@@ -78,8 +78,8 @@ RESPONSE_SCHEMA = ("slice string, request_id bigint, endpoint string, requested_
 
 def parquet_month_pages(path: str, page_size: int):
     """A fetch function for ``read_paged``: the rows of one month of a Parquet source,
-    read with the filter pushed into the reader and returned in pages of
-    ``page_size`` rows."""
+    read with the filter pushed into the reader and returned in ``request_id`` order in
+    pages of ``page_size`` rows."""
     def fetch(spec: dict):
         import datetime as dt
 
@@ -88,6 +88,7 @@ def parquet_month_pages(path: str, page_size: int):
         end = (start + dt.timedelta(days=32)).replace(day=1)
         field = ds.field("requested_at")
         table = ds.dataset(path, format="parquet").to_table(filter=(field >= start) & (field < end))
+        table = table.sort_by([("request_id", "ascending")])
         for batch in table.to_batches(max_chunksize=page_size):
             page = batch.to_pandas()
             page.insert(0, "slice", str(spec["slice"]))
@@ -172,3 +173,10 @@ SELECT policy_id, policy_number,
             ELSE 'large' END AS premium_band
 FROM policy_history
 """
+
+PAGED_SOURCE_READ_SQL = """
+SELECT strftime(requested_at, '%Y-%m') AS slice, request_id, endpoint, requested_at, status_code, body, error_text,
+       ((row_number() OVER (PARTITION BY strftime(requested_at, '%Y-%m') ORDER BY request_id) - 1) // 1000 + 1)::INT
+         AS page_number
+FROM api_responses WHERE requested_at IS NOT NULL
+"""

@@ -90,6 +90,7 @@ WITH_SQL = [
     (streams, "message_publish", "MESSAGE_PUBLISH_SQL"),
     (custom, "per_group_compute", "PER_GROUP_COMPUTE_SQL"),
     (custom, "user_row_transform", "USER_ROW_TRANSFORM_SQL"),
+    (custom, "paged_source_read", "PAGED_SOURCE_READ_SQL"),
     (custom, "ordered_batch_delivery", "ORDERED_BATCH_DELIVERY_SQL"),
 ]
 
@@ -213,3 +214,13 @@ def test_sample_is_bounded_and_reproducible(spark):
     a = policy_ops.hashed_sample(spark, folder, percentage=50, max_records=100, seed=7).collect()
     b = policy_ops.hashed_sample(spark, folder, percentage=50, max_records=100, seed=7).collect()
     assert len(a) == 100 and sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_paged_read_numbers_small_pages(spark):
+    rows = custom.paged_source_read(spark, tables("sf0.001"), page_size=7).collect()
+    per_slice: dict = {}
+    for r in rows:
+        per_slice.setdefault(r["slice"], []).append((r["request_id"], r["page_number"]))
+    for items in per_slice.values():
+        items.sort()
+        assert [p for _, p in items] == [i // 7 + 1 for i in range(len(items))]
