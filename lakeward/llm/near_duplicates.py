@@ -150,8 +150,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 5
     rows = stored(spark, signatures(docs.select("doc_id", "text"), shingle_words).drop("text"), "signatures")
     classes = rows.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first"))
     members = rows.where("n_shingles > 0").select("class", F.explode("bands").alias("bucket")).distinct()
-    shared = members.groupBy("bucket").agg(F.min("class").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    members = stored(spark, members.join(shared, "bucket").select("bucket", "class", "hub"), "buckets")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(spark, members.join(shared, "bucket"), "shared-buckets")
+    # The text that others were copied from shares the most buckets; as the hub it finds its copies at once.
+    members = members.drop("n").join(members.groupBy("class").agg(F.sum("n").alias("weight")), "class")
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("weight", "class")).alias("first"))
+    members = stored(spark, members.join(hubs, "bucket").select("bucket", "class", "weight", F.col("first.class").alias("hub")), "buckets")
     signature = rows.join(members.select("class").distinct(), "class", "left_semi").groupBy("class").agg(
         F.min("doc_id").alias("doc_id"), F.first("signature").alias("s"))
     signature = stored(spark, signature, "bucket-signatures")
@@ -166,17 +170,17 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 5
         found = stored(spark, _confirmed(likely.join(text("a", "ta"), "a").join(text("b", "tb"), "b"), shingle_words), "links")
         roots = connected_components(spark, found) if roots is None else _joined(spark, roots, found)
         # Buckets that still span several components go on with new hubs; the old ones have met all others.
-        placed = (members.where("class <> hub" if hubs == 1 else "rank > hubs").select("bucket", "class")
+        placed = (members.where("class <> hub" if hubs == 1 else "rank > hubs").select("bucket", "class", "weight")
                   .join(roots.withColumnRenamed("node", "class"), "class", "left")
-                  .select("bucket", "class", F.coalesce("root", "class").alias("root")))
+                  .select("bucket", "class", "weight", F.coalesce("root", "class").alias("root")))
         open_ = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("bucket")
         hubs *= 4
-        ranked = placed.join(open_, "bucket").withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy("class")))
+        ranked = placed.join(open_, "bucket").withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "class")))
         members = stored(spark, ranked.withColumn("hubs", F.lit(hubs)), "open-buckets")
         if members.isEmpty():
             break
-        hub = members.where("rank <= hubs").select("bucket", F.col("class").alias("a"), F.col("root").alias("ra"))
-        pairs = (hub.join(members, "bucket").where("ra <> root and (a < class or rank > hubs)")
+        hub = members.where("rank <= hubs").select("bucket", F.col("rank").alias("hub_rank"), F.col("class").alias("a"), F.col("root").alias("ra"))
+        pairs = (hub.join(members, "bucket").where("ra <> root and (hub_rank < rank or rank > hubs)")
                  .select("a", F.col("class").alias("b")).distinct())
     group = classes.join(roots.withColumnRenamed("node", "class"), "class", "left").select(
         "class", "first", F.coalesce("root", "class").alias("root"))
