@@ -26,6 +26,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from lakeward.llm.native import stored
 from lakeward.sources.tables import load
@@ -143,7 +144,9 @@ class Pieces(dict):
 
         if borders:
             found = exits(borders[-1], "")
-            return [(entry, out) for entry in entries for out in found if left + entry[1] <= borders[0]]
+            leads = [(back, ahead) for back, ahead in entries if left + ahead <= borders[0] and self.paths(
+                text[: borders[0]], left + ahead, text[left - back : left + ahead])[borders[0]] is not None]
+            return [(entry, out) for entry in leads for out in found]
         return [(e, out) for e in entries for out in exits(left + e[1], text[left - e[0] : left + e[1]])]
 
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
@@ -242,7 +245,7 @@ def encode(spark: SparkSession, docs: DataFrame, model_path: str, text: str = "t
                 ids = [known.encode(t or "") for t in part.column(text).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, _tokens(ids)], names=[*part.schema.names, "tokens"])
 
-    fields = docs.schema.add("tokens", "array<int>")
+    fields = StructType([*docs.schema.fields, StructField("tokens", ArrayType(IntegerType()))])
     size = F.coalesce(F.length(text), F.lit(0))
     done = docs.where(size < chunk).mapInArrow(short, fields)
     long = docs.where(size >= chunk).withColumn("_digest", F.sha2(text, 256))
@@ -264,7 +267,7 @@ def decode(spark: SparkSession, docs: DataFrame, model_path: str) -> DataFrame:
                 texts = known.decode(np.asarray(ids.flatten()), np.asarray(ids.value_lengths().fill_null(0)))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "decoded"])
 
-    return docs.mapInArrow(run, docs.schema.add("decoded", "string"))
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("decoded", StringType())]))
 
 
 def vocabulary_path() -> str:
