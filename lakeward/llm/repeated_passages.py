@@ -1,6 +1,6 @@
 """Repeated passages: remove every byte inside a string of 100 bytes that also starts earlier.
 
-Each window of 100 bytes has an anchor, the 16 bytes in it with the smallest hash, so equal
+Each window of 100 bytes has an anchor, the 12 bytes in it with the smallest hash, so equal
 windows have equal anchors. Neighbouring windows share theirs; they travel together as one
 string to the bucket of the anchor. A bucket is handled on its own, a few anchors at a
 time: its windows are sorted by content and all but the earliest of equal ones are marked.
@@ -26,12 +26,13 @@ from lakeward.llm.batches import Texts, slices
 from lakeward.llm.quality import repeated
 from lakeward.sources.tables import load
 
-LENGTH, ANCHOR = 100, 16
+LENGTH, ANCHOR = 100, 12
 #: Longer texts are cut into overlapping parts, as positions in a slice have 24 bits.
 PART_BYTES = 8 << 20
 #: Input bytes (as stored) per bucket.
 BUCKET_BYTES = 4 << 20
-_FIELDS = [("anchor", np.uint64), ("doc", np.int64), ("start", np.int64), ("windows", np.int32), ("later", np.bool_)]
+#: Half of the anchor's hash is enough to bring equal anchors of a bucket together; windows are compared in full.
+_FIELDS = [("anchor", np.uint32), ("doc", np.int64), ("start", np.int64), ("windows", np.int32), ("later", np.bool_)]
 
 
 def anchored(texts: Texts, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,10 +71,10 @@ def pack(ids: np.ndarray, texts: list[bytes], offsets: np.ndarray, buckets: int)
     _, later = repeated(split.hashes(start, start + windows + LENGTH - 1))
     bucket = (anchor % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    squeeze = zstandard.ZstdCompressor(level=1).compress
+    squeeze = zstandard.ZstdCompressor(level=3).compress
     for rows in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
         sent = rows[~later[rows]]
-        columns = [anchor[rows], ids[owner[rows]], start[rows] - split.bounds[owner[rows]] + offsets[owner[rows]], windows[rows], later[rows]]
+        columns = [anchor[rows] >> np.uint64(32), ids[owner[rows]], start[rows] - split.bounds[owner[rows]] + offsets[owner[rows]], windows[rows], later[rows]]
         head = b"".join(c.astype(kind).tobytes() for c, (_, kind) in zip(columns, _FIELDS, strict=True))
         body = _gather(split.data, start[sent], windows[sent] + LENGTH - 1).tobytes()
         yield int(bucket[rows[0]]), len(rows).to_bytes(8, "little") + squeeze(head + body)
@@ -102,7 +103,7 @@ def repeats(blobs: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     shared = np.flatnonzero(repeated(rows["anchor"])[0])
     shared = shared[np.lexsort((rows["start"][shared], rows["doc"][shared], rows["anchor"][shared]))]
     anchor, total = rows["anchor"][shared], np.cumsum(rows["windows"][shared], dtype=np.int64)
-    firsts = np.flatnonzero(np.diff(anchor, prepend=anchor[:1] + np.uint64(1))) if len(shared) else shared
+    firsts = np.flatnonzero(np.diff(anchor, prepend=anchor[:1] + np.uint32(1))) if len(shared) else shared
     # Whole anchors, about a million windows at a time.
     cuts = firsts[np.flatnonzero(np.diff((total[firsts] if len(firsts) else total) >> 20, prepend=-1))]
     for group in np.split(shared, cuts[1:]) if len(shared) else []:

@@ -34,7 +34,7 @@ from lakeward.sources.tables import load
 BLANK = "▁"
 CHUNK = 1 << 16
 #: Words remembered by each worker, and the longest of them.
-REMEMBERED, LONGEST_WORD = 700_000, 64
+REMEMBERED, LONGEST_WORD = 450_000, 64
 NEVER = 1 << 60
 
 State = tuple[int, int]  # characters that a piece reaches back from a cut, and ahead of it
@@ -56,7 +56,7 @@ class Pieces(dict):
         self.bytes = [text.get(i, b"") for i in range(len(coder))]
         apart = "" if any("\n" in p for p in self.ids) else "\n"
         self.words = re.compile(rf"{BLANK}*[^{BLANK}{apart}]+|{BLANK}+" + "|\n" * bool(apart)).findall
-        self.fits = lru_cache(1 << 18)(self._fits)
+        self.fits = lru_cache(1 << 17)(self._fits)
         self.halves = lru_cache(None)(self._halves)
 
     def _halves(self, piece: str) -> tuple[str, str] | None:
@@ -104,6 +104,20 @@ class Pieces(dict):
                     break
         return last
 
+    def longest_first(self, word: str) -> list[str] | None:
+        """The pieces found by taking the longest one each time, if all of them fit together:
+        there is one path without a weight of minus infinity, so this is it."""
+        found, at = [], 0
+        while at < len(word):
+            end = min(len(word), at + self.longest)
+            while word[at:end] not in self.ids:
+                end -= 1
+                if end == at:
+                    return None
+            found.append(word[at:end])
+            at = end
+        return found if all(map(self.fits, found, found[1:])) else None
+
     def trace(self, text: str, before: str = "") -> bytes:
         """Ids of the path through ``text`` after the piece ``before``."""
         last, end, found = self.paths(text, 0, before), len(text), []
@@ -111,10 +125,11 @@ class Pieces(dict):
             piece = last[end]
             found.append([self.ids[piece]] if piece in self.ids else [self.byte[b] for b in piece.encode()])
             end -= len(piece)
-        return array('i', [i for ids in reversed(found) for i in ids]).tobytes()
+        return array("i", [i for ids in reversed(found) for i in ids]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.trace(word)
+        found = self.longest_first(word)
+        ids = self.trace(word) if found is None else array("i", map(self.ids.__getitem__, found)).tobytes()
         if len(word) <= LONGEST_WORD and len(self) < REMEMBERED:
             self[word] = ids
         return ids
