@@ -2,12 +2,12 @@
 
 Messages arrive as a stream with Kafka's columns. Every micro-batch is handled in
 ``foreachBatch``: redeliveries are dropped, each partition starts after its stored
-bookmark, and only offsets above the partition's last written offset are kept
-(offsets within a partition arrive in order, so this per-partition progress table is
-all the state needed). Lines are written per epoch and partition as bzip2 text, and
-the progress row of the epoch is written after them. A replayed epoch (crash after
-the write, before the checkpoint commit) overwrites its own folder and ignores its
-own progress row, so no offset is lost or written twice.
+bookmark, and offsets that an earlier batch archived are left out. Files may arrive in
+any order, so an offset below the highest archived one is still kept if it is new.
+Lines are written per epoch and partition as bzip2 text, and the progress row of the
+epoch is written after them. A replayed epoch (crash after the write, before the
+checkpoint commit) overwrites its own folder and looks only at earlier ones, so no
+offset is lost or written twice.
 """
 
 from __future__ import annotations
@@ -40,6 +40,22 @@ def _progress(spark: SparkSession, state_dir: str, before_epoch: int) -> DataFra
         .agg(F.max("last_written").alias("_written"))
 
 
+def _archived_before(msgs: DataFrame, sink_dir: str, epoch_id: int) -> DataFrame:
+    """Offsets that earlier micro-batches archived, within the offset range of ``msgs``.
+
+    Files may arrive in any order, so an offset below the highest archived one can still
+    be new; only an offset that is itself archived is a redelivery."""
+    spark = msgs.sparkSession
+    try:
+        archived = spark.read.parquet(f"{sink_dir}/epoch=*/lines")
+    except AnalysisException:
+        return spark.createDataFrame([], "topic string, partition int, offset bigint")
+    low, high = msgs.agg(F.min("offset"), F.max("offset")).first()
+    epoch = F.regexp_extract("_metadata.file_path", "/epoch=([0-9]+)/", 1).cast("long")
+    return (archived.where(F.col("offset").between(low or 0, high or 0) & (epoch < epoch_id))
+            .select("topic", "partition", "offset"))
+
+
 def archive_batch(batch: DataFrame, epoch_id: int, bookmarks: DataFrame, sink_dir: str, state_dir: str) -> None:
     """Archive one micro-batch idempotently (see the module notes)."""
     spark = batch.sparkSession
@@ -47,10 +63,7 @@ def archive_batch(batch: DataFrame, epoch_id: int, bookmarks: DataFrame, sink_di
     marks = bookmarks.groupBy("topic", "partition").agg(F.max("last_offset").alias("_last"))
     msgs = msgs.join(F.broadcast(marks), ["topic", "partition"], "left") \
         .where(F.col("_last").isNull() | (F.col("offset") > F.col("_last")))
-    written = _progress(spark, state_dir, epoch_id)
-    if written is not None:
-        msgs = msgs.join(F.broadcast(written), ["topic", "partition"], "left") \
-            .where(F.col("_written").isNull() | (F.col("offset") > F.col("_written")))
+    msgs = msgs.join(_archived_before(msgs, sink_dir, epoch_id), ["topic", "partition", "offset"], "left_anti")
     lines = topics.pipe_lines(msgs).select("topic", "partition", "offset", "line")
     target = f"{sink_dir}/epoch={epoch_id}"
     lines.write.mode("overwrite").parquet(f"{target}/lines")
