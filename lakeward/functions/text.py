@@ -81,7 +81,7 @@ def header_schema_id(headers: Column) -> Column:
     integer; null when absent or not an integer."""
     first = F.get(F.filter(headers, lambda h: h["key"].isin("schema-id", "schema_id")), 0)
     text = F.trim(bytes_as_text(first["value"]))
-    return F.when(text.rlike(r"^[+-]?[0-9]{1,18}$"), text.cast("bigint"))
+    return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("bigint"))
 
 
 def schema_id(value: Column | str, headers: Column | str) -> Column:

@@ -56,7 +56,8 @@ def audience_email_delta(spark: SparkSession, tables_dir: str, current_date: str
         counts = relational.delta_counts(added, removed, "email").first().asDict()
         for name, part in (("add", added), ("remove", removed)):
             if counts[f"{'added' if name == 'add' else 'removed'}_rows"] > 0:
-                part.select(*cols).write.mode("overwrite").option("header", True).csv(f"{out}/{name}")
+                part.select(*cols).write.mode("overwrite").options(
+                    header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(f"{out}/{name}")
         spark.createDataFrame([(json.dumps(counts),)], "value string").coalesce(1) \
             .write.mode("overwrite").text(f"{out}/report")
     return result
