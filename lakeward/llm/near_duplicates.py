@@ -2,11 +2,11 @@
 them, and the full shingle sets confirm the rest.
 
 Documents with equal shingle sets are one class from the start. Of each class one
-signature goes into bands; classes that share a band form a bucket. Within a bucket only
-pairs with a few hubs are compared, never all pairs: once links have joined most of a
-bucket, further hubs are drawn only where a bucket still spans several components, and a
-hub that met all others leaves. So no pair of a bucket in different components is left
-out, however large the bucket.
+signature goes into bands; classes that share a band form a bucket. First every class of a
+bucket meets one hub, the text that most buckets share, and links join most of the bucket.
+Where several components are left in a bucket, its classes are dealt into blocks, and blocks
+meet each other except those that lie within the hub's component. So no pair of a bucket in
+different components is left out, and no pair becomes a row before it is confirmed.
 
 The pruning compares signatures batch by batch and drops a pair as soon as the posterior
 probability that its similarity reaches the threshold falls below ``MISS``.
@@ -23,7 +23,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from lakeward.llm.batches import Texts, add_columns, mixed
 from lakeward.llm.native import stored
@@ -34,6 +33,8 @@ from lakeward.sources.tables import load
 BANDS, ROWS = 32, 5
 SIMILAR = 0.8
 MISS = 1e-6
+#: Texts of a block, and their shingles.
+BLOCK_TEXTS, BLOCK_SHINGLES = 256, 1 << 18
 _SEEDS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
@@ -131,6 +132,74 @@ def _confirmed(pairs: DataFrame, size: int) -> DataFrame:
     return pairs.mapInArrow(run, "a binary, b binary")
 
 
+def _links_between(bucket: int, left: list[dict], right: list[dict], size: int, steps: list[tuple[int, int]]) -> list[tuple[bytes, bytes]]:
+    """Links (a, b) that join the components of two blocks of one bucket; the same block twice is allowed."""
+    known: dict[bytes, int] = {}
+    roots = [np.array([known.setdefault(r["root"], len(known)) for r in side]) for side in (left, right)]
+    bands = [np.array([r["bands"] for r in side]) for side in (left, right)]
+    hashes = [np.frombuffer(b"".join(r["s"] for r in side), np.uint16).reshape(-1, len(_SEEDS)) for side in (left, right)]
+    apart = roots[0][:, None] != roots[1]
+    for k in range(int(np.flatnonzero(bands[0][0] == bucket)[0])):  # pairs that share an earlier band meet there
+        apart &= bands[0][:, k, None] != bands[1][:, k]
+    a, b = np.nonzero(apart)
+    for n, m in steps:
+        alive = np.concatenate([(hashes[0][a[i : i + 50_000], :n] == hashes[1][b[i : i + 50_000], :n]).sum(1) >= m
+                                for i in range(0, max(len(a), 1), 50_000)])
+        a, b = a[alive], b[alive]
+    if not len(a):
+        return []
+    queries, others = np.unique(a), np.unique(b)
+    owner, value = shingle_sets([right[i]["text"].encode() for i in others], size)
+    counts = np.bincount(owner, minlength=len(others))
+    own, own_value = shingle_sets([left[i]["text"].encode() for i in queries], size)
+    found = []
+    for query, shingles, partners in zip(queries, np.split(own_value, np.searchsorted(own, np.arange(1, len(queries)))),
+                                         np.split(b, np.searchsorted(a, queries[1:])), strict=True):
+        partners = partners[roots[1][partners] != roots[0][query]]
+        if not len(partners):
+            continue
+        at = np.minimum(np.searchsorted(shingles, value), len(shingles) - 1)
+        common = np.bincount(owner[shingles[at] == value], minlength=len(others))
+        near = np.searchsorted(others, partners)
+        linked = 100 * common[near] >= 100 * SIMILAR * (len(shingles) + counts[near] - common[near])
+        for partner in partners[linked]:
+            mine, theirs = roots[0][query], roots[1][partner]
+            if mine != theirs:
+                found.append((left[query]["class"], right[partner]["class"]))
+                for side in roots:
+                    side[side == theirs] = mine
+    return found
+
+
+def _block_links(spark: SparkSession, members: DataFrame, roots: DataFrame, details: DataFrame, size: int) -> DataFrame:
+    """Links inside the buckets of ``members`` (bucket, class, n_shingles, hub) that hold several components."""
+    of = lambda name, root: roots.select(F.col("node").alias(name), F.col("root").alias(root))
+    home = members.select("bucket", "hub").distinct().join(of("hub", "home"), "hub", "left").select("bucket", F.coalesce("home", "hub").alias("home"))
+    placed = members.where("class <> hub").join(of("class", "root"), "class", "left").select(
+        "bucket", "class", "n_shingles", F.coalesce("root", "class").alias("root")).join(home, "bucket").withColumn("at_home", F.expr("root = home"))
+    placed = stored(spark, placed.drop("home"), "placed")
+    blocks = lambda own: F.ceil(F.greatest(F.count_if(own) / BLOCK_TEXTS, F.sum(F.when(own, F.col("n_shingles")).otherwise(0)) / BLOCK_SHINGLES)).cast("int")
+    mixed_ = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y"), blocks(F.col("at_home")).alias("n_home"),
+                                          blocks(~F.col("at_home")).alias("n_stray")).where("x <> y").drop("x", "y")
+    mixed_ = stored(spark, mixed_, "mixed-buckets")
+    number = F.expr("if(at_home, pmod(xxhash64(class), n_home), n_home + pmod(xxhash64(class), n_stray))").cast("int")
+    dealt = placed.join(mixed_, "bucket").select("bucket", number.alias("block"), "class", "root").join(details, "class")
+    dealt = stored(spark, dealt.groupBy("bucket", "block").agg(F.collect_list(F.struct("class", "root", "s", "bands", "text")).alias("texts")), "blocks")
+    meetings = mixed_.select("bucket", F.explode(F.expr("sequence(n_home, n_home + n_stray - 1)")).alias("i")).select(
+        "bucket", "i", F.explode(F.sequence(F.lit(0), "i")).alias("j"))
+    side = lambda number, texts: dealt.select("bucket", F.col("block").alias(number), F.col("texts").alias(texts))
+    steps = least_matches()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                found = _links_between(*(batch.column(c)[k].as_py() for c in ("bucket", "left", "right")), size, steps)
+                yield pa.RecordBatch.from_arrays([pa.array([f[n] for f in found], pa.binary()) for n in (0, 1)], names=["a", "b"])
+
+    met = meetings.join(side("i", "left"), ["bucket", "i"]).join(side("j", "right"), ["bucket", "j"]).select("bucket", "left", "right")
+    return stored(spark, met.mapInArrow(run, "a binary, b binary"), "block-links")
+
+
 def _joined(spark: SparkSession, roots: DataFrame, links: DataFrame) -> DataFrame:
     """``roots`` (node, root) after more ``links``, which are followed between roots only."""
     if links.isEmpty():
@@ -149,39 +218,26 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 5
     of ``docs`` (doc_id, text)."""
     rows = stored(spark, signatures(docs.select("doc_id", "text"), shingle_words).drop("text"), "signatures")
     classes = rows.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first"))
-    members = rows.where("n_shingles > 0").select("class", F.explode("bands").alias("bucket")).distinct()
+    members = rows.where("n_shingles > 0").select("class", "n_shingles", F.explode("bands").alias("bucket")).distinct()
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(spark, members.join(shared, "bucket"), "shared-buckets")
     # The text that others were copied from shares the most buckets; as the hub it finds its copies at once.
     members = members.drop("n").join(members.groupBy("class").agg(F.sum("n").alias("weight")), "class")
     hubs = members.groupBy("bucket").agg(F.max(F.struct("weight", "class")).alias("first"))
-    members = stored(spark, members.join(hubs, "bucket").select("bucket", "class", "weight", F.col("first.class").alias("hub")), "buckets")
+    members = stored(spark, members.join(hubs, "bucket").select("bucket", "class", "n_shingles", F.col("first.class").alias("hub")), "buckets")
     signature = rows.join(members.select("class").distinct(), "class", "left_semi").groupBy("class").agg(
-        F.min("doc_id").alias("doc_id"), F.first("signature").alias("s"))
+        F.min("doc_id").alias("doc_id"), F.first("signature").alias("s"), F.first("bands").alias("bands"))
     signature = stored(spark, signature, "bucket-signatures")
     texts = stored(spark, docs.select("doc_id", "text").join(signature.select("class", "doc_id"), "doc_id")
                    .select("class", "text"), "bucket-texts")
     pairs = members.where("class <> hub").select(F.col("hub").alias("a"), F.col("class").alias("b")).distinct()
-    roots, hubs = None, 1
-    while True:
-        side = lambda c, s: signature.select(F.col("class").alias(c), F.col("s").alias(s))
-        likely = _likely(pairs.join(side("a", "sa"), "a").join(side("b", "sb"), "b"))
-        text = lambda c, t: texts.select(F.col("class").alias(c), F.col("text").alias(t))
-        found = stored(spark, _confirmed(likely.join(text("a", "ta"), "a").join(text("b", "tb"), "b"), shingle_words), "links")
-        roots = connected_components(spark, found) if roots is None else _joined(spark, roots, found)
-        # Buckets that still span several components go on with new hubs; the old ones have met all others.
-        placed = (members.where("class <> hub" if hubs == 1 else "rank > hubs").select("bucket", "class", "weight")
-                  .join(roots.withColumnRenamed("node", "class"), "class", "left")
-                  .select("bucket", "class", "weight", F.coalesce("root", "class").alias("root")))
-        open_ = placed.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y")).where("x <> y").select("bucket")
-        hubs *= 4
-        ranked = placed.join(open_, "bucket").withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("weight"), "class")))
-        members = stored(spark, ranked.withColumn("hubs", F.lit(hubs)), "open-buckets")
-        if members.isEmpty():
-            break
-        hub = members.where("rank <= hubs").select("bucket", F.col("rank").alias("hub_rank"), F.col("class").alias("a"), F.col("root").alias("ra"))
-        pairs = (hub.join(members, "bucket").where("ra <> root and (hub_rank < rank or rank > hubs)")
-                 .select("a", F.col("class").alias("b")).distinct())
+    side = lambda c, s: signature.select(F.col("class").alias(c), F.col("s").alias(s))
+    likely = _likely(pairs.join(side("a", "sa"), "a").join(side("b", "sb"), "b"))
+    text = lambda c, t: texts.select(F.col("class").alias(c), F.col("text").alias(t))
+    found = stored(spark, _confirmed(likely.join(text("a", "ta"), "a").join(text("b", "tb"), "b"), shingle_words), "links")
+    roots = connected_components(spark, found)
+    details = signature.select("class", "s", "bands").join(texts, "class")
+    roots = _joined(spark, roots, _block_links(spark, members, roots, details, shingle_words))
     group = classes.join(roots.withColumnRenamed("node", "class"), "class", "left").select(
         "class", "first", F.coalesce("root", "class").alias("root"))
     least = group.groupBy("root").agg(F.min("first").alias("component_id"))
