@@ -34,7 +34,7 @@ from lakeward.sources.tables import load
 BLANK = "▁"
 CHUNK = 1 << 16
 #: Words remembered by each worker, and the longest of them.
-REMEMBERED, LONGEST_WORD = 450_000, 64
+REMEMBERED, LONGEST_WORD = 250_000, 64
 NEVER = 1 << 60
 
 State = tuple[int, int]  # characters that a piece reaches back from a cut, and ahead of it
@@ -104,32 +104,38 @@ class Pieces(dict):
                     break
         return last
 
-    def longest_first(self, word: str) -> list[str] | None:
-        """The pieces found by taking the longest one each time, if all of them fit together:
-        there is one path without a weight of minus infinity, so this is it."""
-        found, at = [], 0
+    def search(self, word: str) -> list[str]:
+        """The one path through ``word`` without a weight of minus infinity: the longest piece that
+        fits goes first, and where none fits the piece before is shortened."""
+        found: list[str] = []
+        at, end, fits, ids = 0, min(len(word), self.longest), self.fits, self.ids
         while at < len(word):
-            end = min(len(word), at + self.longest)
-            while word[at:end] not in self.ids:
-                end -= 1
-                if end == at:
-                    return None
-            found.append(word[at:end])
-            at = end
-        return found if all(map(self.fits, found, found[1:])) else None
+            if end > at:
+                piece = word[at:end]
+                if (piece in ids or end == at + 1) and (not found or fits(found[-1], piece)):
+                    found.append(piece)
+                    at, end = end, min(len(word), end + self.longest)
+                else:
+                    end -= 1
+            else:
+                end = at - 1
+                at -= len(found.pop())
+        return found
+
+    def _ids(self, found: list[str]) -> bytes:
+        return array("i", [i for piece in found for i in ([self.ids[piece]] if piece in self.ids else [self.byte[b] for b in piece.encode()])]).tobytes()
 
     def trace(self, text: str, before: str = "") -> bytes:
         """Ids of the path through ``text`` after the piece ``before``."""
         last, end, found = self.paths(text, 0, before), len(text), []
         while end:
             piece = last[end]
-            found.append([self.ids[piece]] if piece in self.ids else [self.byte[b] for b in piece.encode()])
+            found.append(piece)
             end -= len(piece)
-        return array("i", [i for ids in reversed(found) for i in ids]).tobytes()
+        return self._ids(found[::-1])
 
     def __missing__(self, word: str) -> bytes:
-        found = self.longest_first(word)
-        ids = self.trace(word) if found is None else array("i", map(self.ids.__getitem__, found)).tobytes()
+        ids = self._ids(self.search(word)) if len(word) <= LONGEST_WORD else self.trace(word)
         if len(word) <= LONGEST_WORD and len(self) < REMEMBERED:
             self[word] = ids
         return ids
