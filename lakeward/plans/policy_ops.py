@@ -99,8 +99,9 @@ def export_formatting(spark: SparkSession, tables_dir: str, max_length: int = 40
 def hashed_sample(spark: SparkSession, tables_dir: str, percentage: float = 10.0, max_records: int = 1000,
                   seed: int = 42) -> DataFrame:
     """A bounded, reproducible random sample of policy rows."""
-    df = _policies(spark, tables_dir).select("policy_id", "policy_number", "created_date", "policy_status")
-    return shaping.sample(df, percentage, max_records, seed)
+    df = _policies(spark, tables_dir).select("policy_id", "policy_number", "created_date", "policy_status",
+                                             F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    return shaping.sample(df, percentage, max_records, seed, row_id=("_file", "_row"))
 
 
 def policy_extract_batches(spark: SparkSession, tables_dir: str, batch_size: int = 1000) -> DataFrame:

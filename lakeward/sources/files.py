@@ -68,10 +68,11 @@ def decompress(data: bytes | None, path: str) -> bytes | None:
     return data
 
 
-def parse_csv_files(files: DataFrame) -> DataFrame:
+def parse_csv_files(files: DataFrame, with_headers: bool = False) -> DataFrame:
     """Data rows of CSV files (plain, .gz or .bz2): ``path, row_number, header, fields``.
     Quoted fields may hold delimiters and line breaks; blank lines are skipped; an empty
-    file gives no rows. One file is parsed by one task, row by row, streaming."""
+    file gives no rows. ``with_headers`` adds row 0 without fields for each header, so
+    that files without data rows still show their columns. One file is parsed by one task, row by row, streaming."""
     def run(batches):
         for pdf in batches:
             out = {"path": [], "row_number": [], "header": [], "fields": []}
@@ -85,13 +86,19 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
                         continue
                     if header is None:
                         header = record
+                        if with_headers:
+                            out["path"].append(path)
+                            out["row_number"].append(0)
+                            out["header"].append(header)
+                            out["fields"].append([])
                         continue
                     n += 1
                     out["path"].append(path)
                     out["row_number"].append(n)
                     out["header"].append(header)
                     out["fields"].append(record)
-            yield pd.DataFrame(out)
+            if out["path"]:
+                yield pd.DataFrame(out)
     return by_file(files.select("path", "content")).mapInPandas(
         run, "path string, row_number int, header array<string>, fields array<string>")
 
