@@ -31,6 +31,14 @@ class SecretRule:
 
 
 ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
+KEY_NAME = r"(?:[A-Z0-9]+\x20)*PRIVATE\x20KEY(?:\x20BLOCK)?-----"
+#: ASCII characters other than letters, digits and hyphens, without and with line breaks.
+MARKS, GAPS = r"[\t\x20-,./:-@\[-`{-~]", r"[\t-\r\x20-,./:-@\[-`{-~]"
+#: What is left of a key without an END line: its header fields, then long runs of base64,
+#: padded ends, and lines that hold nothing but base64.
+CUT_KEY = (rf"(?:(?:\\[nr]|\s)*+(?:Proc-Type|DEK-Info|Version|Comment|Hash|Charset|MessageID):[^\r\n\\]*+)*+"
+           rf"(?:(?:\\[nr]|{GAPS})*+(?:[A-Za-z0-9+/]{{16,}}+=*+|[A-Za-z0-9+/]++=++)"
+           rf"|(?:\\[nr]|{MARKS})*+(?:\r?\n)?(?:\\[nr]|{MARKS})*+[A-Za-z0-9+/]++(?=(?:\\[nr]|{MARKS})*+(?:[\r\n]|\Z)))*+")
 RULES = [
     SecretRule("assign", rf"(?i:password|passwd|secret|token|api_?key){ASSIGNED}[A-Za-z0-9+/_.=-]+",
                rf"(?i:password|passwd|secret|token|api_?key){ASSIGNED}[A-Za-z0-9+/_.=-]{{12,}}"),
@@ -43,7 +51,7 @@ RULES = [
     SecretRule("stripe", r"sk_live_[A-Za-z0-9]{16,}"),
     SecretRule("npm", r"npm_[A-Za-z0-9]{36}"),
     SecretRule("jwt", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    SecretRule("private_key", r"-----BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----"),
+    SecretRule("private_key", rf"-----BEGIN\x20{KEY_NAME}(?:(?:[^-]++|-(?!----))*+-----END\x20{KEY_NAME}|{CUT_KEY})"),
 ]
 
 
