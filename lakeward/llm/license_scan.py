@@ -17,6 +17,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeward.llm.license_notices import NOTICES
 from lakeward.llm.native import count_blanks, match_spans, words_of
 from lakeward.sources.tables import load
 
@@ -55,6 +56,7 @@ FAMILIES = [
     ("cc0", r"cc0|creative commons zero", ["1.0"]),
     ("mit", r"mit|expat", []),
     ("isc", r"isc", []),
+    ("bsd", r"bsd(?: style)?|berkeley software distribution", []),
     ("bsd-2-clause", r"2 clause bsd|simplified bsd|freebsd|bsd 2 clause", []),
     ("bsd-3-clause", r"3 clause bsd|new bsd|revised bsd|modified bsd|bsd 3 clause", []),
     ("bsd-4-clause", r"4 clause bsd|original bsd|bsd 4 clause", []),
@@ -69,43 +71,51 @@ FAMILIES = [
     ("php", r"php", []),
     ("ruby", r"ruby", []),
 ]
-#: A text without any of these words cannot match a rule; most texts stop here.
-GATES = ["license", "licence", "licensed", "under", "cc"]
 
 
 @dataclass(frozen=True)
 class Rule:
+    """``gates`` are whole words of which every match holds at least one."""
+
     label: str
     keyword: str
     pattern: str
     priority: int
     confidence: float
+    gates: tuple[str, ...]
 
 
 def signature_rules() -> list[Rule]:
-    """Three wordings per name and version: a machine-readable identifier line, a grant
-    ("licensed under ...") and the bare name, from the most to the least certain. The
-    keyword is the fixed text that the name begins with."""
-    rules = []
+    """The sentences of the standard notices, and three wordings per name and version: a
+    machine-readable identifier line, a grant ("licensed under ...") and the bare name, from
+    the most to the least certain. The keyword is the fixed text that the name begins with."""
+    rules = [Rule(label, f" {notice} ", rf"(?<= ){notice}(?= )", 2, 0.9, (max(notice.split(), key=len),))
+             for label, notices in NOTICES.items() for notice in notices]
     for label, names, versions in FAMILIES:
         ident = label.replace("-", " ")
         for version in [*versions, ""]:
             tag = f"{label}-{version}" if version else label
             digits = version.replace(".", " ").removesuffix(" 0")
-            number = rf" (?:version |v ?)?{digits}(?: 0)?" if version else ""
+            number = rf"(?: version | ?v ?| ?){digits}(?: 0)?" if version else ""
             short = rf" ?v?{digits}(?: 0)?" if version else ""
             rules.append(Rule(tag, f"identifier {ident}", rf"(?<= )spdx license identifier {ident}{short}"
-                              rf"(?: only| or later)?(?= )", 3, 1.0))
+                              rf"(?: only| or later)?(?= )", 3, 1.0, ("license",)))
             for name in names.split("|"):
                 keyword = f" {re.split(r'.[?]|[(]', name)[0]}"
                 rules += [
                     Rule(tag, keyword, r"(?<= )(?:licensed|released|distributed|available|published) under (?:the )?"
-                         rf"(?:terms of (?:the )?)?{name}(?: licen[sc]e)?{number}(?: licen[sc]e)?(?= )", 2, 0.9),
-                    Rule(tag, keyword, rf"(?<= ){name} licen[sc]e{number}(?= )", 1, 0.6),
+                         rf"(?:terms of (?:the )?)?{name}(?: licen[sc]e)?{number}(?: licen[sc]e)?(?= )", 2, 0.9, ("under",)),
+                    Rule(tag, keyword, rf"(?<= ){name}(?: licen[sc]e{number}|{number} licen[sc]e)(?= )", 1, 0.6,
+                         ("license", "licence")),
                 ]
     return rules
 
 
+def gate_words(rules: list[Rule]) -> list[str]:
+    """A text without any of these words matches neither a rule nor a phrase."""
+    return sorted({word for rule in rules for word in rule.gates} | {max(phrase.split(), key=len) for phrase in PHRASES})
+
+
 def _rule_column(rules: list[Rule]) -> Column:
     """The rules as one constant that the optimizer evaluates once, not once a row."""
     return F.from_json(F.lit(json.dumps([asdict(r) for r in rules])),
@@ -157,7 +167,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", rules: list[Rule] | None
     rules = signature_rules() if rules is None else rules
     out = docs.withColumn("_words", words_of(F.col(text)))
     spaced = F.concat(F.lit(" "), F.array_join("_words", " "), F.lit(" "))
-    gated = F.arrays_overlap("_words", F.lit(GATES))
+    gated = F.arrays_overlap("_words", F.lit(gate_words(rules)))
     out = (out.withColumn("n_words", F.size("_words").cast("long"))
            .withColumn("_tried", F.when(gated, spaced).otherwise(F.lit(""))))
     phrases = F.flatten(F.array(*[_phrase_places(F.col("_tried"), phrase, label) for phrase, label in PHRASES.items()]))
