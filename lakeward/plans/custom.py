@@ -107,15 +107,14 @@ def paged_source_read(spark: SparkSession, tables_dir: str, page_size: int = 100
 
 
 def outbox_endpoint(root: str):
-    """A delivery endpoint writing each accepted batch as a JSON-lines file under
-    ``root``; it rejects a batch holding a record without a policy number."""
+    """A delivery endpoint writing each batch as a JSON-lines file under ``root``; missing
+    values, policy numbers included, are written as null."""
     def send(number: int, pdf: pd.DataFrame) -> None:
         from pyarrow import fs
-        if pdf["policy_number"].isna().any():
-            raise ValueError("record without policy number in batch")
         filesystem, base = fs.FileSystem.from_uri(root)
         filesystem.create_dir(base, recursive=True)
-        body = "\n".join(json.dumps(r, default=str) for r in pdf.to_dict("records")).encode("utf-8")
+        records = pdf.astype(object).where(pdf.notna(), None).to_dict("records")
+        body = "\n".join(json.dumps(r, default=str) for r in records).encode("utf-8")
         with filesystem.open_output_stream(f"{base}/batch-{number:08d}.jsonl", compression=None) as out:
             out.write(body)
     return send
@@ -151,12 +150,10 @@ FROM e GROUP BY dag_id, run_id
 """
 
 ORDERED_BATCH_DELIVERY_SQL = """
-WITH n AS (SELECT policy_number, ceil(row_number() OVER (ORDER BY created_date, policy_number NULLS FIRST, policy_id,
+WITH n AS (SELECT ceil(row_number() OVER (ORDER BY created_date, policy_number NULLS FIRST, policy_id,
                                                           updated_date NULLS FIRST) / 1000)::BIGINT AS batch_number
            FROM policy_history)
-SELECT batch_number, count(*) AS rows,
-       CASE WHEN count_if(policy_number IS NULL) > 0 THEN 'FAILED' ELSE 'SUCCEEDED' END AS status,
-       CASE WHEN count_if(policy_number IS NULL) > 0 THEN 'ValueError: record without policy number in batch' END AS error
+SELECT batch_number, count(*) AS rows, 'SUCCEEDED' AS status, NULL::VARCHAR AS error
 FROM n GROUP BY batch_number
 """
 
