@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.operators import custom, relational
+from lakeward.operators.topics import positions_within
 from lakeward.session import prepare, run_dir
-from lakeward.sources.tables import load, table_path
+from lakeward.sources.tables import load
 
 POLICY_TRANSFORM_SCHEMA = ("policy_id bigint, policy_number string, company_name_clean string, "
                            "premium_ratio double, premium_band string")
@@ -72,38 +73,15 @@ def per_group_compute(spark: SparkSession, tables_dir: str, function_name: str =
     return custom.for_each(events, ["dag_id", "run_id"], function_name, schema, fail_on_empty)
 
 
-RESPONSE_SCHEMA = ("slice string, request_id bigint, endpoint string, requested_at timestamp, "
-                   "status_code int, body string, error_text string")
-
-
-def parquet_month_pages(path: str, page_size: int):
-    """A fetch function for ``read_paged``: the rows of one month of a Parquet source,
-    read with the filter pushed into the reader and returned in ``request_id`` order in
-    pages of ``page_size`` rows."""
-    def fetch(spec: dict):
-        import datetime as dt
-
-        import pyarrow.dataset as ds
-        start = dt.datetime.strptime(str(spec["slice"]), "%Y-%m").replace(tzinfo=dt.timezone.utc)
-        end = (start + dt.timedelta(days=32)).replace(day=1)
-        field = ds.field("requested_at")
-        table = ds.dataset(path, format="parquet").to_table(filter=(field >= start) & (field < end))
-        table = table.sort_by([("request_id", "ascending")])
-        for batch in table.to_batches(max_chunksize=page_size):
-            page = batch.to_pandas()
-            page.insert(0, "slice", str(spec["slice"]))
-            yield page
-    return fetch
-
-
 def paged_source_read(spark: SparkSession, tables_dir: str, page_size: int = 1000) -> DataFrame:
-    """Read the API response log as a paged source, one month per slice; every task
-    fetches its slices page by page with the filter pushed into the reader."""
+    """Read the API response log in pages of ``page_size`` rows, one month per slice and in
+    ``request_id`` order. A task holds one range of rows, however large a month is."""
     prepare(spark)
-    source = table_path(tables_dir, "api_responses")
-    months = load(spark, tables_dir, "api_responses").select(F.date_format("requested_at", "yyyy-MM").alias("m"))
-    slices = custom.slices_of(spark, months, "m")
-    return custom.read_paged(slices, parquet_month_pages(source, page_size), RESPONSE_SCHEMA)
+    rows = load(spark, tables_dir, "api_responses").where(F.col("requested_at").isNotNull()).select(
+        F.date_format("requested_at", "yyyy-MM").alias("slice"), "request_id", "endpoint", "requested_at",
+        "status_code", "body", "error_text")
+    page = F.floor(F.col("position") / F.lit(page_size)) + 1
+    return positions_within(rows, ["slice"], "request_id").select(*rows.columns, page.cast("int").alias("page_number"))
 
 
 def outbox_endpoint(root: str):
