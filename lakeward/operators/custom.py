@@ -88,7 +88,7 @@ def send_batches(batches: DataFrame, batch_column: str, send: Callable[[int, pd.
             send(number, pdf.drop(columns=[batch_column]))
             status, error = "SUCCEEDED", None
         except Exception as exc:
-            status, error = "FAILED", f"{type(exc).__name__}: {exc}"[:500]
+            status, error = "FAILED", f"{type(exc).__name__}: {exc}"
         return pd.DataFrame({"batch_number": [number], "rows": [len(pdf)], "status": [status], "error": [error]})
     return batches.groupBy(batch_column).applyInPandas(
         deliver, "batch_number bigint, rows bigint, status string, error string")

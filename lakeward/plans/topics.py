@@ -57,7 +57,7 @@ def topic_schema_distribution(spark: SparkSession, tables_dir: str, allow_multip
     returned for inspection."""
     dist = topics.schema_distribution(_log(spark, tables_dir))
     if fail_on_error and not allow_multiple_schemas:
-        mixed = [r["topic"] for r in topics.mixed_topics(dist).limit(20).collect()]
+        mixed = [r["topic"] for r in topics.mixed_topics(dist).collect()]
         if mixed:
             raise topics.MixedSchemasError(f"topics with several schema ids: {', '.join(sorted(mixed))}")
     return dist
@@ -201,7 +201,7 @@ def consume(log: DataFrame, bookmarks: DataFrame, message_processor: Callable[[d
                 except Exception as exc:
                     result.append(None)
                     status.append("ERROR")
-                    error.append(f"{type(exc).__name__}: {exc}"[:500])
+                    error.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame({"topic": pdf["topic"], "partition": pdf["partition"], "offset": pdf["offset"],
                                 "status": status, "result": result, "error": error})
     results = inputs.mapInPandas(run, "topic string, partition int, offset bigint, status string, result string, error string")
