@@ -1,5 +1,5 @@
 """Personal data: regular expressions propose spans, checksums confirm them, and the
-words just before a span adjust its score.
+words just before and after a span adjust its score.
 
 E-mail addresses, IP addresses, payment cards (Luhn) and international phone numbers are
 always reported once their own checks hold. Bank account numbers (IBAN, mod 97) and social
@@ -21,14 +21,34 @@ from pyspark.sql import functions as F
 from lakeward.llm.native import match_spans, span_text
 from lakeward.sources.tables import load
 
-#: Characters before a span that are searched for context words.
+#: Characters on each side of a span that are searched for context words.
 CONTEXT_CHARS = 40
+#: Length of a bank account number by country. It tells where a number written in groups
+#: ends, even if another upper-case word follows.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def iban_pattern() -> str:
+    """A country code, two check digits and as many characters as the country's numbers have,
+    in groups of four that a blank may part."""
+    kinds = []
+    for length, countries in IBAN_LENGTHS.items():
+        groups, rest = divmod(length - 4, 4)
+        last = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+        kinds.append(rf"(?:{'|'.join(countries.split())})[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{last}")
+    return rf"(?<![A-Za-z0-9])(?:{'|'.join(kinds)})(?![A-Za-z0-9])"
 
 
 @dataclass(frozen=True)
 class PersonalKind:
     """``gate`` is a cheap test that every text with a match passes; ``base`` is the score of
-    a confirmed span and ``context`` the words before it that add 0.4."""
+    a confirmed span and ``context`` the words near it that add 0.4."""
 
     kind: str
     gate: str
@@ -44,7 +64,7 @@ KINDS = [
     PersonalKind("ip", r"[0-9]\.[0-9]", r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", r"\bip\b|address|host|server", 0.4),
     PersonalKind("card", r"[0-9][\x20-]?[0-9]", r"(?:\G|(?<![0-9]))[0-9](?:[\x20-]?[0-9])++", r"card|visa|credit|pay", 0.6),
     PersonalKind("phone", r"\+[0-9]", r"\+[0-9][\x20().0-9-]+[0-9]", r"phone|call|tel|mobile|fax", 0.5),
-    PersonalKind("iban", r"[A-Z]{2}[0-9]{2}", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    PersonalKind("iban", r"[A-Z]{2}[0-9]{2}", iban_pattern(),
                  r"iban|account|bank|transfer", 0.6, 0.5),
     PersonalKind("ssn", r"[0-9]-[0-9]{2}-[0-9]", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", r"ssn|social security", 0.2, 0.5),
 ]
@@ -77,7 +97,9 @@ def _kind_spans(text: Column, rank: int, kind: PersonalKind) -> Column:
     def scored(s: Column) -> Column:
         first = F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
         before = F.substring(text, first + 1, s["start"] - first)
-        bonus = F.when(F.regexp_like(F.lower(before), F.lit(kind.context)), 0.4).otherwise(0.0)
+        after = F.substring(text, s["end"] + 1, F.lit(CONTEXT_CHARS))
+        near = F.lower(F.concat(before, F.lit("\n"), after))
+        bonus = F.when(F.regexp_like(near, F.lit(kind.context)), 0.4).otherwise(0.0)
         return F.struct(s["start"].alias("start"), F.lit(rank).alias("rank"), F.lit(kind.kind).alias("kind"),
                         s["end"].alias("end"), (F.lit(kind.base) + bonus).alias("score"))
 
