@@ -78,6 +78,16 @@ class Texts:
         return first, mixed(value[first])
 
 
+def rolling_hashes(values: np.ndarray, size: int) -> np.ndarray:
+    """Rabin-Karp hash of each run of ``size`` neighbouring values, in time that does not depend on ``size``."""
+    n = len(values) - size + 1
+    if n <= 0:
+        return np.zeros(0, np.uint64)
+    up, down = _powers(len(values))
+    prefix = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * up[: len(values)], dtype=np.uint64)])
+    return mixed((prefix[size:] - prefix[:-size]) * down[:n])
+
+
 def slices(texts: list[bytes]) -> Iterator[tuple[int, int]]:
     """Consecutive ranges of about ``SLICE_BYTES``."""
     start = size = 0
