@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 #: Bytes of text that are handled at once; a longer text is a slice of its own.
 SLICE_BYTES = 4 << 20
+#: The same where each text stands for itself: smaller slices then cost nothing and need less memory.
+SINGLE_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _POWERS: dict[str, np.ndarray] = {}
@@ -26,7 +28,7 @@ WHITE[[0x20, *range(0x09, 0x0E)]] = True
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     if "up" not in _POWERS or len(_POWERS["up"]) < n:
         for name, base in (("up", _BASE), ("down", _BASE_INVERSE)):
-            steps = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
+            steps = np.full(max(n, SINGLE_BYTES + 1), base, np.uint64)
             steps[0] = 1
             _POWERS[name] = np.cumprod(steps, dtype=np.uint64)
     return _POWERS["up"], _POWERS["down"]
@@ -88,11 +90,12 @@ def rolling_hashes(values: np.ndarray, size: int) -> np.ndarray:
     return mixed((prefix[size:] - prefix[:-size]) * down[:n])
 
 
-def slices(texts: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Consecutive ranges of about ``SLICE_BYTES``."""
+def slices(texts: list[bytes], most: int | None = None) -> Iterator[tuple[int, int]]:
+    """Consecutive ranges of about ``most`` bytes (``SLICE_BYTES`` by default)."""
+    most = most or SLICE_BYTES
     start = size = 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > SLICE_BYTES:
+        if size and size + len(text) > most:
             yield start, i
             start, size = i, 0
         size += len(text)
@@ -109,7 +112,7 @@ def add_columns(docs: DataFrame, text: str, added: str, compute: Callable[[list[
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t or b"" for t in batch.column(text).cast(pa.binary()).to_pylist()]
-            for start, end in slices(texts):
+            for start, end in slices(texts, SINGLE_BYTES):
                 new = compute(texts[start:end])
                 part = batch.slice(start, end - start)
                 yield pa.RecordBatch.from_arrays([*part.columns, *[pa.array(new[name]) for name in fields.names]],

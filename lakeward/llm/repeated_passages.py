@@ -8,12 +8,14 @@ Strings that repeat within a few megabytes of text are settled before they trave
 passage that very many documents share arrives once per slice, not once per document.
 
 Earlier means a smaller doc_id, then an earlier start. Null texts are empty; texts below 100
-bytes lose nothing. Ids are taken to be unique: of rows with one id and equal texts, which
-one counts as earlier is left open.
+bytes lose nothing. Of rows with equal ids and texts one counts as the earliest, and the others
+repeat all of it. Ids are integers; rows with one id and different texts should get ids of their
+own first, as ranges find their text by its id.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.llm.batches import Texts, slices
-from lakeward.llm.quality import repeated
 from lakeward.sources.tables import load
 
 LENGTH, ANCHOR = 100, 12
@@ -56,6 +57,16 @@ def anchored(texts: Texts, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return starts[new], np.diff(np.append(new, len(starts))), full[anchor[new]]
 
 
+def repeats_of_others(keys: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which keys occur earlier at another place; rows are in order of place, and one place may come twice."""
+    order = np.argsort(keys, kind="stable")
+    new = np.concatenate([[True], keys[order][1:] != keys[order][:-1]])[: len(order)]
+    first = order[np.flatnonzero(new)][np.cumsum(new) - 1]
+    later = np.zeros(len(keys), bool)
+    later[order] = (doc[order] != doc[first]) | (start[order] != start[first])
+    return later
+
+
 def _gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     ends = np.cumsum(lengths)
     return data[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)]
@@ -68,13 +79,14 @@ def pack(ids: np.ndarray, texts: list[bytes], offsets: np.ndarray, buckets: int)
     if not len(start):
         return
     owner = np.searchsorted(split.bounds, start, "right") - 1
-    _, later = repeated(split.hashes(start, start + windows + LENGTH - 1))
+    doc, begin = ids[owner], start - split.bounds[owner] + offsets[owner]
+    later = repeats_of_others(split.hashes(start, start + windows + LENGTH - 1), doc, begin)
     bucket = (anchor % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     squeeze = zstandard.ZstdCompressor(level=3).compress
     for rows in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
         sent = rows[~later[rows]]
-        columns = [anchor[rows] >> np.uint64(32), ids[owner[rows]], start[rows] - split.bounds[owner[rows]] + offsets[owner[rows]], windows[rows], later[rows]]
+        columns = [anchor[rows] >> np.uint64(32), doc[rows], begin[rows], windows[rows], later[rows]]
         head = b"".join(c.astype(kind).tobytes() for c, (_, kind) in zip(columns, _FIELDS, strict=True))
         body = _gather(split.data, start[sent], windows[sent] + LENGTH - 1).tobytes()
         yield int(bucket[rows[0]]), len(rows).to_bytes(8, "little") + squeeze(head + body)
@@ -100,7 +112,8 @@ def repeats(blobs: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     rows = {name: values[~known] for name, values in all_rows.items()}
     size = rows["windows"].astype(np.int64) + LENGTH - 1
     place = np.cumsum(size) - size
-    shared = np.flatnonzero(repeated(rows["anchor"])[0])
+    _, kind, often = np.unique(rows["anchor"], return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(often[kind] > 1)
     shared = shared[np.lexsort((rows["start"][shared], rows["doc"][shared], rows["anchor"][shared]))]
     anchor, total = rows["anchor"][shared], np.cumsum(rows["windows"][shared], dtype=np.int64)
     firsts = np.flatnonzero(np.diff(anchor, prepend=anchor[:1] + np.uint32(1))) if len(shared) else shared
@@ -112,7 +125,7 @@ def repeats(blobs: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         begin = np.cumsum(size[group]) - size[group]
         at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
         first = np.repeat(begin, count) + at
-        later = repeated(text.hashes(first, first + LENGTH))[1]
+        later = repeats_of_others(text.hashes(first, first + LENGTH), np.repeat(rows["doc"][group], count), np.repeat(rows["start"][group], count) + at)
         edge = np.diff(np.concatenate([[0], later.astype(np.int8), [0]]))
         ups, downs = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
         # A run may pass from one string to the next; it is cut there.
@@ -152,14 +165,23 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) with ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes that stay."""
     ranges = repeated_ranges(docs).groupBy("doc").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
-    joined = docs.select("doc_id", "text").join(ranges, F.col("doc_id") == F.col("doc"), "left").drop("doc")
+    # Rows of one id meet in one task, which then sees which of them are copies.
+    joined = docs.select("doc_id", "text").repartition("doc_id").join(ranges, F.col("doc_id") == F.col("doc"), "left").drop("doc")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[int, bytes]] = set()
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part, out = batch.slice(at, 1000), []
-                for text, starts, ends in zip(part.column("text").cast(pa.binary()), part.column("starts"), part.column("ends"), strict=True):
+                for doc, text, starts, ends in zip(part.column("doc_id").to_pylist(), part.column("text").cast(pa.binary()),
+                                                   part.column("starts"), part.column("ends"), strict=True):
                     text = text.as_py() or b""
+                    if doc is not None and len(text) >= LENGTH:
+                        known = len(seen)
+                        seen.add((doc, hashlib.blake2b(text, digest_size=16).digest()))
+                        if len(seen) == known:
+                            out.append((len(text), len(text), 1, b""))
+                            continue
                     if not starts.is_valid:
                         out.append((len(text), 0, 0, text))
                         continue

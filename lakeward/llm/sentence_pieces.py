@@ -252,8 +252,10 @@ def _encode_long(spark: SparkSession, docs: DataFrame, text: str, model, chunk:
         "_digest", F.flatten(F.transform("all", lambda c: c["tokens"])).alias("tokens"))
 
 
-def encode(spark: SparkSession, docs: DataFrame, model_path: str, text: str = "text", chunk: int = CHUNK) -> DataFrame:
-    """Add ``tokens``, the ids of each text. ``model_path`` is read on the driver."""
+def encode(spark: SparkSession, docs: DataFrame, model_path: str, text: str = "text", chunk: int = CHUNK,
+           keep_words: bool = True) -> DataFrame:
+    """Add ``tokens``, the ids of each text. ``model_path`` is read on the driver. With ``keep_words``
+    a worker remembers coded words for its next task; without, that memory is free for other work."""
     with open(model_path, "rb") as file:
         model = spark.sparkContext.broadcast(file.read())
     docs = docs.drop("tokens")
@@ -265,6 +267,8 @@ def encode(spark: SparkSession, docs: DataFrame, model_path: str, text: str = "t
                 part = batch.slice(at, 1000)
                 ids = [known.encode(t or "") for t in part.column(text).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, _tokens(ids)], names=[*part.schema.names, "tokens"])
+        if not keep_words:
+            pieces.cache_clear()
 
     fields = StructType([*docs.schema.fields, StructField("tokens", ArrayType(IntegerType()))])
     size = F.coalesce(F.length(text), F.lit(0))
@@ -273,8 +277,8 @@ def encode(spark: SparkSession, docs: DataFrame, model_path: str, text: str = "t
     return done.unionByName(long.join(_encode_long(spark, long, text, model, chunk), "_digest").drop("_digest"))
 
 
-def decode(spark: SparkSession, docs: DataFrame, model_path: str) -> DataFrame:
-    """Add ``decoded``, the text that ``tokens`` stand for."""
+def decode(spark: SparkSession, docs: DataFrame, model_path: str, keep_words: bool = True) -> DataFrame:
+    """Add ``decoded``, the text that ``tokens`` stand for; ``keep_words`` as in ``encode``."""
     with open(model_path, "rb") as file:
         model = spark.sparkContext.broadcast(file.read())
     docs = docs.drop("decoded")
@@ -287,6 +291,8 @@ def decode(spark: SparkSession, docs: DataFrame, model_path: str) -> DataFrame:
                 ids = part.column("tokens")
                 texts = known.decode(np.asarray(ids.flatten()), np.asarray(ids.value_lengths().fill_null(0)))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], names=[*part.schema.names, "decoded"])
+        if not keep_words:
+            pieces.cache_clear()
 
     return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField("decoded", StringType())]))
 

@@ -41,5 +41,5 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Add token ids, and whether they decode to the text."""
     path = vocabulary_path()
-    coded = decode(spark, encode(spark, docs, path), path)
+    coded = decode(spark, encode(spark, docs, path, keep_words=False), path, keep_words=False)
     return coded.withColumn("exact", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")
