@@ -45,24 +45,48 @@ def pipe_line(fields: list[Column], schema_id: Column | None = None) -> Column:
 _PATH_PART = re.compile(r"^([^\[\]]+)((?:\[\d+\])*)$")
 
 
-def json_path_expression(path: str) -> str:
-    """Turn ``a.b[1].c`` into the ``$['a']['b'][1]['c']`` form of ``get_json_object``."""
-    out = "$"
-    for part in path.split("."):
-        m = _PATH_PART.match(part)
-        if not m:
-            raise ValueError(f"bad JSON path segment {part!r} in {path!r}")
-        name, indexes = m.groups()
-        out += "['" + name.replace("'", "") + "']" + indexes
-    return out
+def strict_json(c: Column | str) -> Column:
+    """A JSON document as a variant; null when the text is null or anything but one document.
+
+    The parser stops after the first value. Text that follows it shows when the document is
+    read once more inside an array and inside an object: only a single document fits both."""
+    body = _col(c)
+    alone = (F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull())
+    return F.when(alone, F.try_parse_json(body))
+
+
+def json_type(value: Column) -> Column:
+    """Type of a variant: STRING, BIGINT, DOUBLE, BOOLEAN, DECIMAL, ARRAY, OBJECT, or VOID for null and missing ones."""
+    return F.coalesce(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0), F.lit("VOID"))
+
+
+#: What comes before a number in a JSON document, quoted text taken whole, and the number.
+_NUMBER_OUTSIDE_TEXT = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[-+.0-9eE]*+)'
 
 
 def json_path(c: Column | str, path: str) -> Column:
     """Scalar at a dotted path with ``[n]`` indexes, as text; null when the document is
     not JSON, the path is missing, an index is out of range or the value is JSON null.
-    Objects and arrays come back as JSON text."""
-    value = F.get_json_object(_col(c), json_path_expression(path))
-    return F.when(value == F.lit("null"), F.lit(None)).otherwise(value)
+    Numbers keep their spelling; objects and arrays come back as JSON text."""
+    kind, steps = "string", []
+    for part in reversed(path.split(".")):
+        m = _PATH_PART.match(part)
+        if not m:
+            raise ValueError(f"bad JSON path segment {part!r} in {path!r}")
+        name, indexes = m.group(1), [int(i) for i in re.findall(r"\d+", m.group(2))]
+        kind = f"struct<`{name.replace('`', '``')}`:{'array<' * len(indexes)}{kind}{'>' * len(indexes)}>"
+        steps[:0] = [name, *indexes]
+
+    def scalar(document: Column) -> Column:
+        value = F.from_json(document, kind)
+        for step in steps:
+            value = F.get(value, F.lit(step)) if isinstance(step, int) else value.getField(step)
+        return value
+
+    # Parsing respells a number, so numbers are read once more from a copy in which they are quoted.
+    value, quoted = scalar(_col(c)), scalar(F.regexp_replace(_col(c), _NUMBER_OUTSIDE_TEXT, '$1"$2"'))
+    return F.when(_col(c).rlike(r"^\s*\{") & strict_json(c).isNotNull(), F.when(value.rlike("^[-0-9]"), quoted).otherwise(value))
 
 
 def framed(value: Column) -> Column:

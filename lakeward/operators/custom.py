@@ -1,6 +1,5 @@
 """Caller-supplied functions applied at scale: a named function registry, row
-transforms over Arrow batches, per-group computations, paged reads from a source
-and batched delivery to an endpoint with per-batch receipts.
+transforms over Arrow batches, per-group computations and batched delivery to an endpoint with per-batch receipts.
 
 These are the only places where arbitrary Python runs on the data, and it always
 runs inside Spark tasks (``mapInPandas`` / ``applyInPandas``), never on the driver.
@@ -66,18 +65,6 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(n, *keys) if keys else df.repartition(n)
 
 
-def read_paged(slices: DataFrame, fetch: Callable[[dict], Iterator[pd.DataFrame]], schema: str) -> DataFrame:
-    """Rows of a paged source: each slice (one row of ``slices``) is fetched page by
-    page inside a task; the fetch function receives the slice as a dict and yields
-    pandas pages, which are tagged with their 1-based page number."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for spec in pdf.to_dict("records"):
-                for number, page in enumerate(fetch(spec), start=1):
-                    yield page.assign(page_number=number)
-    return slices.repartition(slices.columns[0]).mapInPandas(run, schema + ", page_number int")
-
-
 def send_batches(batches: DataFrame, batch_column: str, send: Callable[[int, pd.DataFrame], None],
                  ) -> DataFrame:
     """Deliver rows grouped by an existing batch number; a batch whose ``send`` raises
@@ -101,6 +88,3 @@ def delivery_summary(receipts: DataFrame) -> DataFrame:
                         F.sum(F.when(F.col("status") == "FAILED", F.col("rows")).otherwise(0)).alias("failed_rows"))
 
 
-def slices_of(spark: SparkSession, values: DataFrame, column: str) -> DataFrame:
-    """Distinct slice values as a table of slices."""
-    return values.select(F.col(column).alias("slice")).where(F.col("slice").isNotNull()).distinct()

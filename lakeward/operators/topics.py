@@ -7,6 +7,9 @@ The same expressions serve a batch DataFrame and a streaming one.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,34 +129,22 @@ def mixed_topics(distribution: DataFrame) -> DataFrame:
     return distribution.groupBy("topic").agg(F.count(F.lit(1)).alias("ids")).where(F.col("ids") > 1)
 
 
-MESSAGE_FIELDS = "event string, policy_number string, amount double, note string"
-
-
-def _string_member_ok(body: Column, member: str) -> Column:
-    """False when the member is present with a non-string, non-null JSON value."""
-    wrong = body.rlike(r'"' + member + r'"\s*:\s*+(?!"|null\b)')
-    return ~F.coalesce(wrong, F.lit(False))
+#: Members of a message body and the JSON types that each may have.
+MESSAGE_FIELDS = {"event": ("string", ["STRING"]), "policy_number": ("string", ["STRING"]),
+                  "amount": ("double", ["BIGINT", "DECIMAL", "DOUBLE"]), "note": ("string", ["STRING"])}
 
 
 def decode_messages(log: DataFrame, known_ids: list[int]) -> DataFrame:
     """Framed messages with a known schema id decoded from their JSON body into typed
     fields (status OK); framed messages with an unknown id, a body that is not a JSON
     object or a wrongly typed member are DESERIALIZATION_FAILED; the rest UNFRAMED."""
-    msgs = with_schema_ids(distinct_messages(log))
     body = text.bytes_as_text(text.frame_body("value"))
-    parsed = F.from_json(body, MESSAGE_FIELDS + ", _corrupt string",
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    msgs = msgs.withColumn("_body", body).withColumn("_p", parsed)
-    ok = (F.col("framed") & F.col("schema_id").isin(list(known_ids))
-          & F.ltrim(F.col("_body")).startswith("{") & F.rtrim(F.col("_body")).endswith("}")
-          & F.col("_p").isNotNull() & F.col("_p._corrupt").isNull()
-          & _string_member_ok(F.col("_body"), "event") & _string_member_ok(F.col("_body"), "policy_number")
-          & _string_member_ok(F.col("_body"), "note"))
-    ok = F.coalesce(ok, F.lit(False))
+    msgs = with_schema_ids(distinct_messages(log)).withColumn(
+        "_body", F.when(F.col("framed") & F.col("schema_id").isin(list(known_ids)), text.strict_json(body)))
+    members = {name: F.variant_get("_body", f"$.{name}", "variant") for name in MESSAGE_FIELDS}
+    typed = [text.json_type(members[name]).isin([*types, "VOID"]) for name, (_, types) in MESSAGE_FIELDS.items()]
+    ok = F.coalesce(reduce(and_, typed, text.json_type(F.col("_body")) == "OBJECT"), F.lit(False))
     status = F.when(~F.col("framed"), "UNFRAMED").when(ok, "OK").otherwise("DESERIALIZATION_FAILED")
-
-    def field(name: str) -> Column:
-        return F.when(ok, F.col(f"_p.{name}"))
-    return msgs.select("topic", "partition", "offset", "timestamp", "key", "schema_id", status.alias("status"),
-                       field("event").alias("event"), field("policy_number").alias("policy_number"),
-                       field("amount").alias("amount"), field("note").alias("note"))
+    fields = [F.when(F.col("status") == "OK", F.try_variant_get("_body", f"$.{name}", kind)).alias(name)
+              for name, (kind, _) in MESSAGE_FIELDS.items()]
+    return msgs.withColumn("status", status).select("topic", "partition", "offset", "timestamp", "key", "schema_id", "status", *fields)

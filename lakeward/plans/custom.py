@@ -1,5 +1,5 @@
 """Jobs built on caller-supplied functions: a registered row transform, a per-run
-computation over the audit trail, a paged source read and batched delivery."""
+computation over the audit trail and batched delivery."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeward.operators import custom, relational
-from lakeward.operators.topics import positions_within
 from lakeward.session import prepare, run_dir
 from lakeward.sources.tables import load
 
@@ -73,17 +72,6 @@ def per_group_compute(spark: SparkSession, tables_dir: str, function_name: str =
     return custom.for_each(events, ["dag_id", "run_id"], function_name, schema, fail_on_empty)
 
 
-def paged_source_read(spark: SparkSession, tables_dir: str, page_size: int = 1000) -> DataFrame:
-    """Read the API response log in pages of ``page_size`` rows, one month per slice and in
-    ``request_id`` order. A task holds one range of rows, however large a month is."""
-    prepare(spark)
-    rows = load(spark, tables_dir, "api_responses").where(F.col("requested_at").isNotNull()).select(
-        F.date_format("requested_at", "yyyy-MM").alias("slice"), "request_id", "endpoint", "requested_at",
-        "status_code", "body", "error_text")
-    page = F.floor(F.col("position") / F.lit(page_size)) + 1
-    return positions_within(rows, ["slice"], "request_id").select(*rows.columns, page.cast("int").alias("page_number"))
-
-
 def outbox_endpoint(root: str):
     """A delivery endpoint writing each batch as a JSON-lines file under ``root``; missing
     values, policy numbers included, are written as null."""
@@ -148,10 +136,3 @@ SELECT policy_id, policy_number,
             ELSE 'large' END AS premium_band
 FROM policy_history
 """
-
-PAGED_SOURCE_READ_SQL = """
-SELECT strftime(requested_at, '%Y-%m') AS slice, request_id, endpoint, requested_at, status_code, body, error_text,
-       ((row_number() OVER (PARTITION BY strftime(requested_at, '%Y-%m') ORDER BY request_id) - 1) // 1000 + 1)::INT
-         AS page_number
-FROM api_responses WHERE requested_at IS NOT NULL
-"""

@@ -85,8 +85,7 @@ def policy_incremental_extract(spark: SparkSession, tables_dir: str, since: str
     which is also stored (JSON) for the following run."""
     df = _policies(spark, tables_dir).select("policy_id", "policy_number", "policy_status", "updated_date")
     out = shaping.incremental_extract(df, "updated_date", since, list(statuses) if statuses else None)
-    if bookmark_dir is not None:
-        out.select("next_bookmark").limit(1).write.mode("overwrite").json(bookmark_dir)
+    out.select("next_bookmark").limit(1).write.mode("overwrite").json(bookmark_dir or run_dir(spark, "policy_bookmark"))
     return out
 
 
@@ -113,22 +112,21 @@ def policy_extract_batches(spark: SparkSession, tables_dir: str, batch_size: int
 
 
 def crm_policy_upsert(spark: SparkSession, tables_dir: str, cut: str = "2026-07-01 00:00:00",
-                      output_dir: str | None = None, fail_on_error: bool = False) -> DataFrame:
+                      output_dir: str | None = None) -> DataFrame:
     """Upsert the changes since ``cut`` into the snapshot before it, keyed by policy
     number; the merged snapshot goes to a new location and is read back. Inserted and
     updated key counts are written beside it. Versions tied on policy number and
-    update time that differ otherwise are a conflict: with ``fail_on_error`` the job
-    raises ``DuplicateKeyError``; otherwise the largest tied row is kept and every
-    conflicting row is written to ``conflicts`` for review."""
+    update time that differ otherwise are a conflict: the largest tied row is kept and
+    every conflicting row is written to ``conflicts`` for review."""
     cols = ["policy_number", "policy_id", "policy_status", "gross_written_premium", "updated_date"]
     df = _policies(spark, tables_dir)
     cut_ts = F.to_timestamp(F.lit(cut))
     found: list = []
     out = output_dir or run_dir(spark, "crm_policy_upsert")
     target = relational.latest_per_key(df.where(F.col("updated_date") < cut_ts), "policy_number", "updated_date",
-                                       fail_on_error, found, f"{out}/candidates/side=0")
+                                       found, f"{out}/candidates/side=0")
     changes = relational.latest_per_key(df.where(F.col("updated_date") >= cut_ts), "policy_number", "updated_date",
-                                        fail_on_error, found, f"{out}/candidates/side=1")
+                                        found, f"{out}/candidates/side=1")
     for i, tied in enumerate(found):
         tied.write.mode("overwrite").parquet(f"{out}/conflicts/side={i}")
     target.select(*cols).write.mode("overwrite").parquet(f"{out}/snapshot_0")
@@ -188,12 +186,15 @@ def reporting_extract_build(spark: SparkSession, tables_dir: str, mode: str = "o
 
 
 def table_bulk_load(spark: SparkSession, tables_dir: str, table_name: str | None = None,
-                    load_mode: str = "append") -> DataFrame:
-    """Load the API response log into a catalog table and return the table after it."""
+                    load_mode: str = "append", output_dir: str | None = None) -> DataFrame:
+    """Load the API response log into a catalog table and return the table after it. The
+    number of loaded rows is written as a report."""
     prepare(spark)
     df = load(spark, tables_dir, "api_responses")
     name = table_name or f"api_responses_load_{run_dir(spark, 'x').rsplit('-', 1)[-1]}"
-    sinks.bulk_load(df, name, load_mode)
+    loaded = sinks.bulk_load(df, name, load_mode)
+    spark.range(1).select(F.lit(name).alias("table_name"), F.lit(load_mode).alias("load_mode"), F.lit(loaded).alias("loaded_rows")) \
+        .write.mode("append").json(output_dir or run_dir(spark, "load_report"))
     return spark.table(name)
 
 

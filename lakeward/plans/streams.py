@@ -7,16 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeward.plans.topics import TOPIC_PIPE_LINES_SQL
 from lakeward.session import prepare, run_dir
-from lakeward.sources.tables import load
+from lakeward.sources.tables import load, stream_parquet, table_path
 from lakeward.streaming import arrivals, publish, topics
 
 
-def run_topic_archive(spark: SparkSession, source_dir: str, file_glob: str, bookmarks: DataFrame,
+def run_topic_archive(spark: SparkSession, source: str, bookmarks: DataFrame,
                       output_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
     """Drain the message files that have arrived into the archive (one availableNow
     run) and return everything archived so far; calling it again after a stop resumes
     from the checkpoint."""
-    stream = topics.message_stream(spark, source_dir, file_glob, max_files_per_trigger)
+    stream = stream_parquet(spark, source, max_files_per_trigger)
     query = topics.archive_stream(stream, bookmarks, f"{output_dir}/archive", f"{output_dir}/state")
     query.awaitTermination()
     return topics.archived_lines(spark, f"{output_dir}/archive")
@@ -31,13 +31,13 @@ def topic_archive_stream(spark: SparkSession, tables_dir: str, output_dir: str |
     bookmarks = load(spark, tables_dir, "consumer_offsets")
     result = None
     for _ in range(restarts + 1):
-        result = run_topic_archive(spark, tables_dir, "topic_messages.parquet", bookmarks, out)
+        result = run_topic_archive(spark, table_path(tables_dir, "topic_messages"), bookmarks, out)
     return result
 
 
-def run_arrival_ingest(spark: SparkSession, source_dir: str, file_glob: str, output_dir: str,
+def run_arrival_ingest(spark: SparkSession, source: str, output_dir: str,
                        max_files_per_trigger: int | None = 1) -> DataFrame:
-    listing = arrivals.listing_stream(spark, source_dir, file_glob, max_files_per_trigger)
+    listing = stream_parquet(spark, source, max_files_per_trigger)
     query = arrivals.ingest_arrivals(listing, f"{output_dir}/ingested", f"{output_dir}/checkpoint")
     query.awaitTermination()
     return arrivals.ingested(spark, f"{output_dir}/ingested")
@@ -51,7 +51,7 @@ def file_arrival_ingest(spark: SparkSession, tables_dir: str, output_dir: str |
     out = output_dir or run_dir(spark, "file_arrival_ingest")
     result = None
     for _ in range(restarts + 1):
-        result = run_arrival_ingest(spark, tables_dir, "file_inventory.parquet", out)
+        result = run_arrival_ingest(spark, table_path(tables_dir, "file_inventory"), out)
     return result
 
 

@@ -49,14 +49,11 @@ def topic_schema_usage(spark: SparkSession, tables_dir: str, sample_size: int |
     return topics.schema_usage(_log(spark, tables_dir), sample_size)
 
 
-def topic_schema_distribution(spark: SparkSession, tables_dir: str, allow_multiple_schemas: bool = False,
-                              fail_on_error: bool = False) -> DataFrame:
-    """Schema ids per topic with shares and the dominant id. A topic carrying several
-    ids violates the rule unless ``allow_multiple_schemas``; with ``fail_on_error`` a
-    violation raises ``MixedSchemasError`` (the run's gate), otherwise the report is
-    returned for inspection."""
+def topic_schema_distribution(spark: SparkSession, tables_dir: str, allow_multiple_schemas: bool = True) -> DataFrame:
+    """Schema ids per topic with shares and the dominant id. Without ``allow_multiple_schemas``
+    a topic that carries several ids fails the job with ``MixedSchemasError``."""
     dist = topics.schema_distribution(_log(spark, tables_dir))
-    if fail_on_error and not allow_multiple_schemas:
+    if not allow_multiple_schemas:
         mixed = [r["topic"] for r in topics.mixed_topics(dist).collect()]
         if mixed:
             raise topics.MixedSchemasError(f"topics with several schema ids: {', '.join(sorted(mixed))}")

@@ -46,6 +46,7 @@ def prepare(spark: SparkSession) -> SparkSession:
     # A JSON object with a repeated key keeps the last value, as JSON parsers do,
     # instead of failing the whole job on one odd sidecar or payload.
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -21,6 +21,15 @@ def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
+def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the rows of a Parquet table: one file, or a folder to which files are added."""
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    # A stream takes a path without a pattern for a folder. This pattern fits the path alone.
+    return reader.parquet(path if set(path) & set("*?[{") else f"{path.rstrip('/')[:-1]}[{path.rstrip('/')[-1]}]")
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
              **options) -> DataFrame:
     """CSV with a header row. Without a schema every column is read as text, and

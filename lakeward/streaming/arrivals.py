@@ -16,15 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 from lakeward.sources.files import csv_record_counts, glob_regex
 
 
-def listing_stream(spark: SparkSession, folder: str, file_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of listing rows (``bucket, path, size, modified, content``)."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
-
 def ingest_arrivals(listing: DataFrame, sink_dir: str, checkpoint_dir: str, bucket: str = "landing",
                     file_pattern: str = "policy_feed/run_dt=*/*.csv", available_now: bool = True) -> StreamingQuery:
     """Count the data rows of each newly arrived matching file, once per path."""

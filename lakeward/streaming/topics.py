@@ -22,15 +22,6 @@ from lakeward.operators import topics
 KEY = topics.KEY
 
 
-def message_stream(spark: SparkSession, folder: str, file_glob: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of message-log rows from Parquet files arriving in ``folder``."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(folder).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
-
-
 def _progress(spark: SparkSession, state_dir: str, before_epoch: int) -> DataFrame | None:
     try:
         progress = spark.read.parquet(f"{state_dir}/progress")

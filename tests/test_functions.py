@@ -54,12 +54,16 @@ def test_encrypt_then_decrypt_restores_and_passes_through(spark):
 
 
 def test_json_path_values(spark):
-    body = '{"job": {"results": [{"code": 0}, {"code": 2.50}]}, "s": "DONE", "n": null}'
-    df = spark.createDataFrame([(body,), ("<html>",), (None,)], "b string")
-    got = df.select(text.json_path("b", "job.results[1].code").alias("a"), text.json_path("b", "s").alias("s"),
-                    text.json_path("b", "n").alias("n"), text.json_path("b", "job.results[5].code").alias("x")).collect()
-    assert (got[0]["a"], got[0]["s"], got[0]["n"], got[0]["x"]) == ("2.5", "DONE", None, None)
-    assert got[1]["a"] is None and got[2]["a"] is None
+    bodies = {'{"job": {"results": [{"code": 0}, {"code": 2.50}]}, "s": "DONE", "n": null}': ("2.50", "DONE", None),
+              ' {"s": 1e3, "n": "null", "job": {"results": 7}} ': (None, "1e3", "null"),
+              '{"s": true, "n": 12345678901234567890.10, "s": false}': (None, "false", "12345678901234567890.10"),
+              '{"s": "DONE"} x': (None,) * 3, '{"s": "DONE"}}': (None,) * 3, "{'s': 'DONE'}": (None,) * 3, '{"s": NaN}': (None,) * 3,
+              '{"s": 1}] x [': (None,) * 3, '[{"s": 1}]': (None,) * 3, '"DONE"': (None,) * 3, "null": (None,) * 3, "": (None,) * 3,
+              '{"s": "5 \\" -1.0", "n": {"a": 1.0}, "t": ' + '"' + "\\n 1" * 50000 + '"}': (None, '5 " -1.0', '{"a":1.0}'),
+              "<html>": (None,) * 3, None: (None,) * 3}
+    df = spark.createDataFrame([(b,) for b in bodies], "b string")
+    got = df.select(text.json_path("b", "job.results[1].code"), text.json_path("b", "s"), text.json_path("b", "n")).collect()
+    assert [tuple(r) for r in got] == list(bodies.values())
 
 
 def test_schema_id_from_frame_and_headers(spark):

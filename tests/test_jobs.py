@@ -11,8 +11,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import assert_same, data_root, duck
-from lakeward.plans import (api_logs, audience, checks, custom, knowledge, landing, policy_ops, policy_text, products,
-                            profiles, streams, topics)
+from lakeward.operators.quality import QualityGateError
+from lakeward.plans import (api_logs, audience, checks, custom, history, knowledge, landing, policy_ops, policy_text,
+                            products, profiles, streams, topics)
 
 WITH_SQL = [
     (policy_text, "policy_run_metadata", "POLICY_RUN_METADATA_SQL"),
@@ -88,9 +89,10 @@ WITH_SQL = [
     (topics, "topic_archive_batch", "TOPIC_ARCHIVE_BATCH_SQL"),
     (streams, "topic_archive_stream", "TOPIC_ARCHIVE_STREAM_SQL"),
     (streams, "message_publish", "MESSAGE_PUBLISH_SQL"),
+    (history, "inforce_premium_by_month", "INFORCE_PREMIUM_BY_MONTH_SQL"),
+    (history, "policy_change_log", "POLICY_CHANGE_LOG_SQL"),
     (custom, "per_group_compute", "PER_GROUP_COMPUTE_SQL"),
     (custom, "user_row_transform", "USER_ROW_TRANSFORM_SQL"),
-    (custom, "paged_source_read", "PAGED_SOURCE_READ_SQL"),
     (custom, "ordered_batch_delivery", "ORDERED_BATCH_DELIVERY_SQL"),
 ]
 
@@ -124,10 +126,12 @@ def test_encryption_round_trip_restores_everything(spark):
 def test_specified_gates_raise(spark):
     folder = tables("sf0.001")
     with pytest.raises(topics.topics.MixedSchemasError):
-        topics.topic_schema_distribution(spark, folder, fail_on_error=True)
-    assert topics.topic_schema_distribution(spark, folder, allow_multiple_schemas=True, fail_on_error=True).count() > 0
-    with pytest.raises(policy_ops.relational.DuplicateKeyError):
-        policy_ops.crm_policy_upsert(spark, folder, fail_on_error=True)
+        topics.topic_schema_distribution(spark, folder, allow_multiple_schemas=False)
+    assert topics.topic_schema_distribution(spark, folder).count() > 0
+    with pytest.raises(QualityGateError):
+        checks.policy_source_validation(spark, folder, as_of="2050-01-01 00:00:00", fail_on_error=True)
+    with pytest.raises(QualityGateError):
+        checks.policy_dependency_check(spark, folder, as_of="2050-01-01 00:00:00", fail_on_error=True)
 
 
 def test_upsert_keeps_one_row_per_key(spark):
@@ -159,10 +163,10 @@ def test_stream_archive_restarts_without_loss_or_repeat(spark, tmp_path):
     ordered = log.withColumn("lot", F.ntile(3).over(Window.orderBy("offset")))
     for lot in (1, 2, 3):
         ordered.where(F.col("lot") == lot).drop("lot").write.mode("overwrite").parquet(f"{landing_dir}/lot={lot}")
-        streams.run_topic_archive(spark, landing_dir, "*.parquet", bookmarks, out)
+        streams.run_topic_archive(spark, f"{landing_dir}/*", bookmarks, out)
     # a redelivered lot arrives again after a restart
     ordered.where(F.col("lot") == 2).drop("lot").write.mode("overwrite").parquet(f"{landing_dir}/lot=4")
-    result = streams.run_topic_archive(spark, landing_dir, "*.parquet", bookmarks, out)
+    result = streams.run_topic_archive(spark, f"{landing_dir}/*", bookmarks, out)
     got = [(r["topic"], r["partition"], r["offset"]) for r in result.collect()]
     marks = {(r["topic"], r["partition"]): r["last_offset"] for r in bookmarks.collect()}
     want = {(r["topic"], r["partition"], r["offset"]) for r in log.select("topic", "partition", "offset").collect()
@@ -174,8 +178,8 @@ def test_stream_archive_restarts_without_loss_or_repeat(spark, tmp_path):
 def test_file_arrivals_processed_once_across_restarts(spark, tmp_path):
     folder = tables("sf0.001")
     out = str(tmp_path / "ingest")
-    first = streams.run_arrival_ingest(spark, folder, "file_inventory.parquet", out).count()
-    again = streams.run_arrival_ingest(spark, folder, "file_inventory.parquet", out)
+    first = streams.run_arrival_ingest(spark, f"{folder}/file_inventory.parquet", out).count()
+    again = streams.run_arrival_ingest(spark, f"{folder}/file_inventory.parquet", out)
     assert again.count() == first == again.select("path").distinct().count()
 
 
@@ -191,7 +195,7 @@ SMOKE = [(policy_ops, "hashed_sample"), (policy_ops, "staged_partition_write"),
          (knowledge, "kb_document_pages"), (knowledge, "kb_document_catalog"), (knowledge, "kb_section_chunks"),
          (knowledge, "kb_section_parse"), (knowledge, "kb_vector_load"), (knowledge, "attachment_blob_split"),
          (knowledge, "knowledge_base_build"), (custom, "user_row_transform"), (custom, "per_group_compute"),
-         (custom, "paged_source_read"), (custom, "ordered_batch_delivery")]
+         (custom, "ordered_batch_delivery")]
 
 
 @pytest.mark.parametrize("module,name", SMOKE, ids=[s[1] for s in SMOKE])
@@ -214,13 +218,3 @@ def test_sample_is_bounded_and_reproducible(spark):
     a = policy_ops.hashed_sample(spark, folder, percentage=50, max_records=100, seed=7).collect()
     b = policy_ops.hashed_sample(spark, folder, percentage=50, max_records=100, seed=7).collect()
     assert len(a) == 100 and sorted(map(tuple, a)) == sorted(map(tuple, b))
-
-
-def test_paged_read_numbers_small_pages(spark):
-    rows = custom.paged_source_read(spark, tables("sf0.001"), page_size=7).collect()
-    per_slice: dict = {}
-    for r in rows:
-        per_slice.setdefault(r["slice"], []).append((r["request_id"], r["page_number"]))
-    for items in per_slice.values():
-        items.sort()
-        assert [p for _, p in items] == [i // 7 + 1 for i in range(len(items))]

@@ -95,11 +95,11 @@ def test_keyed_upsert_is_idempotent(spark):
     assert sorted(map(tuple, once.collect())) == sorted(map(tuple, twice.collect())) == [("a", 1), ("b", 20), ("c", 30)]
 
 
-def test_latest_per_key_rejects_conflicting_ties(spark):
+def test_latest_per_key_keeps_the_largest_of_tied_rows(spark):
     df = spark.createDataFrame([("a", 1, "x"), ("a", 1, "y"), ("b", 1, "z"), ("b", 1, "z")], "k string, t int, v string")
-    with pytest.raises(relational.DuplicateKeyError):
-        relational.latest_per_key(df, "k", "t")
-    assert relational.latest_per_key(df.where("k = 'b'"), "k", "t").count() == 1
+    conflicts: list = []
+    assert sorted(map(tuple, relational.latest_per_key(df, "k", "t", conflicts).collect())) == [("a", 1, "y"), ("b", 1, "z")]
+    assert sorted(map(tuple, conflicts[0].collect())) == [("a", 1, "x"), ("a", 1, "y")]
 
 
 def test_ordered_batches_number_every_row_once(spark):

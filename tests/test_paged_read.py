@@ -1,20 +1,22 @@
-"""A month of a paged source is spread over tasks."""
+"""Paged sources are asked page by page, one task per slice."""
 
 from __future__ import annotations
 
-import datetime as dt
+from lakeward.sources.paged import read_pages
 
-from pyspark.sql import functions as F
 
-from lakeward.plans import custom
+def test_each_page_is_fetched_once_and_alone(spark, tmp_path):
+    asked = str(tmp_path)
 
+    def fetch(part: str, mark: int | None) -> tuple[list[tuple], int | None]:
+        with open(f"{asked}/{part}-{mark}", "x"):  # a second call for the page would fail
+            pass
+        sizes = {"a": [3, 2, 0, 1], "b": [0], "c": [4]}[part]
+        at = mark or 0
+        return [(f"{part}{at}{i}", None) for i in range(sizes[at])], at + 1 if at + 1 < len(sizes) else None
 
-def test_one_month_does_not_meet_in_one_task(spark, tmp_path):
-    spark.range(4000).select(
-        F.col("id").alias("request_id"), F.lit("quotes").alias("endpoint"), F.lit(dt.datetime(2026, 5, 3)).alias("requested_at"),
-        F.lit(200).alias("status_code"), F.lit("{}").alias("body"), F.lit(None).cast("string").alias("error_text")) \
-        .write.parquet(f"{tmp_path}/api_responses.parquet")
-    pages = custom.paged_source_read(spark, str(tmp_path), page_size=100).withColumn("task", F.spark_partition_id())
-    rows = pages.select("request_id", "page_number", "task").collect()
-    assert sorted((r[0], r[1]) for r in rows) == [(i, i // 100 + 1) for i in range(4000)]
-    assert len({r["task"] for r in rows}) > 1
+    rows = read_pages(spark, ["a", "b", "c"], fetch, "id string, note string").collect()
+    assert sorted((r["id"], r["slice"], r["page_number"]) for r in rows) == [
+        ("a00", "a", 1), ("a01", "a", 1), ("a02", "a", 1), ("a10", "a", 2), ("a11", "a", 2), ("a30", "a", 4),
+        ("c00", "c", 1), ("c01", "c", 1), ("c02", "c", 1), ("c03", "c", 1)]
+    assert len(list(tmp_path.iterdir())) == 6

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
-from lakeward.streaming.topics import archive_stream, archived_lines, message_stream
+from lakeward.sources.tables import stream_parquet
+from lakeward.streaming.topics import archive_stream, archived_lines
 
 SCHEMA = ("topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary, "
           "headers array<struct<key:string,value:binary>>")
@@ -16,7 +17,7 @@ def test_offsets_out_of_order_redelivered_and_after_restart(spark, tmp_path):
         spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "log" / name))
 
     def drain() -> list[int]:
-        stream = message_stream(spark, str(tmp_path / "log" / "*"), "*.parquet", max_files_per_trigger=1)
+        stream = stream_parquet(spark, str(tmp_path / "log" / "*"), max_files_per_trigger=1)
         archive_stream(stream, bookmarks, str(tmp_path / "sink"), str(tmp_path / "state")).awaitTermination()
         return sorted(r["offset"] for r in archived_lines(spark, str(tmp_path / "sink")).collect())
 

@@ -29,5 +29,5 @@ def test_every_mixed_topic_is_named(spark, monkeypatch):
     monkeypatch.setattr(topics.topics, "schema_distribution", lambda _: None)
     monkeypatch.setattr(topics.topics, "mixed_topics", lambda _: mixed)
     with pytest.raises(MixedSchemasError) as failure:
-        topics.topic_schema_distribution(spark, "", fail_on_error=True)
+        topics.topic_schema_distribution(spark, "", allow_multiple_schemas=False)
     assert all(name in str(failure.value) for name in names)
