@@ -47,6 +47,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     # instead of failing the whole job on one odd sidecar or payload.
     spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # Rows of long texts go to Python in batches of bounded size, not only of bounded number.
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
     return spark
 
 
