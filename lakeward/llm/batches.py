@@ -110,7 +110,7 @@ def add_columns(docs: DataFrame, text: str, added: str, compute: Callable[[list[
     kept = docs.drop(*fields.names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, 1000) for whole in batches for at in range(0, whole.num_rows, 1000)):
             texts = [t or b"" for t in batch.column(text).cast(pa.binary()).to_pylist()]
             for start, end in slices(texts, SINGLE_BYTES):
                 new = compute(texts[start:end])

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.llm.batches import Texts, add_columns, mixed
+from lakeward.llm.batches import SINGLE_BYTES, Texts, add_columns, mixed, slices
 from lakeward.llm.native import stored
 from lakeward.operators.graph import connected_components
 from lakeward.sources.tables import load
@@ -40,7 +40,16 @@ _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuv
 
 
 def shingle_sets(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (text number, shingle hash), in order of text."""
+    """Distinct (text number, shingle hash), in order of text; a megabyte of text at a time."""
+    owners, values = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for a, b in slices(texts, SINGLE_BYTES):
+        owner, value = _shingles(texts[a:b], size)
+        owners.append(owner + a)
+        values.append(value)
+    return np.concatenate(owners), np.concatenate(values)
+
+
+def _shingles(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
     split = Texts([t.translate(_LOWER) for t in texts])
     first, value = split.word_windows(size)
     owner, count = split.doc[first], np.bincount(split.doc, minlength=split.n)
