@@ -1,13 +1,15 @@
-"""Jobs over the policy versions in time: the book of business per month and the change log."""
+"""Jobs over the policy versions in time: the book of business per month, the change log, and how the
+table's columns develop."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeward.operators import timeline
-from lakeward.session import prepare
+from lakeward.operators import sketches, timeline
+from lakeward.session import prepare, run_dir
 from lakeward.sources.tables import load
+from lakeward.sources.versions import Versions
 
 #: Statuses, trimmed and in upper case, of policies that are not part of the book.
 NOT_IN_FORCE = ("DRAFT", "CANCELLED")
@@ -33,6 +35,18 @@ def policy_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeline.version_changes(load(spark, tables_dir, "policy_history"), "policy_id", "updated_date")
 
 
+def policy_profile_history(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How the columns of the policy table develop month by month. The months before the latest are
+    stored first, then the latest on its own, from its own rows only."""
+    prepare(spark)
+    rows = load(spark, tables_dir, "policy_history")
+    stored = Versions(spark, output_dir or run_dir(spark, "policy_profiles"), {"profiles": None})
+    latest = F.lit(rows.agg(F.trunc(F.max("created_date"), "month")).first()[0]).cast("date").cast("timestamp")
+    for version, period in enumerate((F.col("created_date") < latest, F.col("created_date") >= latest)):
+        stored.commit(version, {"profiles": sketches.monthly_profiles(rows.where(period), "created_date")})
+    return sketches.profiles_so_far(stored.read("profiles", sketches.PROFILES))
+
+
 _COLUMNS = ["policy_id", "policy_number", "company_name", "policy_type_id", "broker_id", "underwriter_id", "product_id",
             "coverage_territory", "coverage_limits", "policy_status", "policy_start_date", "policy_end_date",
             "gross_written_premium", "net_written_premium", "deductible_amount", "retention_amount", "created_date",

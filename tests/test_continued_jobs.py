@@ -10,8 +10,9 @@ import random
 import types
 
 import pytest
+from pyspark.sql import functions as F
 
-from lakeward.operators import offsets, timeline, topics
+from lakeward.operators import offsets, sketches, timeline, topics
 from lakeward.plans import audience_lists, source_gate, sync, topic_history
 from lakeward.sources.tables import stream_parquet
 from lakeward.sources.versions import Versions
@@ -193,3 +194,22 @@ def test_source_gate_per_clause(spark):
     assert {(r["source"], r["rule_name"]): (r["violations"], r["passed"]) for r in report.collect()} == {
         ("csv", "premium"): (2, False), ("csv", "text"): (None, False), ("csv", "missing"): (None, False),
         ("json", "owner"): (3, False), ("json", "none"): (1, False), ("empty", "owner"): (None, False)}
+
+
+def test_stored_profiles_stay_within_their_bounds(spark):
+    rnd = random.Random(6)
+    rows = [(DAY + dt.timedelta(days=rnd.choice([3, 40, 41, 190])), rnd.choice([None, rnd.randrange(10**6)]), f"t{rnd.randrange(40)}", None)
+            for _ in range(5000)]
+    table = spark.createDataFrame(rows, "at timestamp, number long, name string, nothing int")
+    parts = [sketches.monthly_profiles(table.where(F.col("at") < "2026-02-11"), "at"), sketches.monthly_profiles(table.where(F.col("at") >= "2026-02-11"), "at")]
+    found = {(str(r["month_end"]), r["column_name"]): r for r in sketches.profiles_so_far(parts[0].unionByName(parts[1])).collect()}
+    assert len(found) == 7 * 4
+    for (month_end, name), row in found.items():
+        values = [r[["at", "number", "name", "nothing"].index(name)] for r in rows if str(r[0].date()) <= month_end]
+        known = sorted(v for v in values if v is not None)
+        assert (row["row_count"], row["null_count"]) == (len(values), len(values) - len(known))
+        assert abs(row["approx_distinct"] - len(set(known))) <= max(0.05 * len(set(known)), 1)
+        if name == "number":
+            assert abs(known.index(row["approx_median"]) - (len(known) - 1) / 2) <= max(1, 0.01 * len(known))
+        else:
+            assert row["approx_median"] is None
