@@ -56,16 +56,16 @@ def find_passages(spark: SparkSession, docs: DataFrame, items: DataFrame, window
     start = F.col("at") - F.col("offset")
     possible = (places.join(prefixes, "word")
                 .where((start >= 0) & (start + F.col("length") <= F.col("n")))
-                .groupBy("doc").agg(F.collect_set(F.struct(start.alias("start"), "length", "passage", "items")).alias("possible")))
-    joined = docs.join(possible, docs[doc_id].eqNullSafe(possible["doc"]), "left")
-    found = F.when(F.col("possible").isNotNull(), bound(words_of(F.col(text)), lambda words: F.filter(
-        "possible", lambda p: F.array_join(F.slice(words, p["start"] + 1, p["length"]), " ") == p["passage"])))
+                .groupBy("doc").agg(F.collect_set(F.struct(start.alias("start"), "length", "passage", "items")).alias("possible"))).toDF("_candidate", "_possible")
+    joined = docs.join(possible, docs[doc_id].eqNullSafe(possible["_candidate"]), "left")
+    found = F.when(F.col("_possible").isNotNull(), bound(words_of(F.col(text)), lambda words: F.filter(
+        "_possible", lambda p: F.array_join(F.slice(words, p["start"] + 1, p["length"]), " ") == p["passage"])))
     hit = F.array_distinct(F.flatten(F.transform("_found", lambda p: F.sequence(p["start"], p["start"] + p["length"] - 1))))
     return (joined.withColumn("n_words", F.size(words_of(F.col(text))).cast("long"))
             .withColumn("_found", found)
             .withColumn("n_hit", F.coalesce(F.size(hit), F.lit(0)).cast("long"))
             .withColumn("hit_items", F.coalesce(F.array_distinct(F.flatten(F.transform("_found", lambda p: p["items"]))), F.array()))
-            .drop("doc", "possible", "_found"))
+            .drop("_candidate", "_possible", "_found"))
 
 
 def document_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:

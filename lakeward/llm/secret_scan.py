@@ -87,15 +87,15 @@ def scan_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """Add ``secrets``: an array of (start, rank, kind, end) in order of start, then of rule."""
     rules = RULES if rules is None else rules
     none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>")
-    chosen = candidates(docs, rules, doc_id, text)
-    joined = docs.join(chosen, docs[doc_id].eqNullSafe(chosen["doc"]), "left")
+    chosen = candidates(docs, rules, doc_id, text).toDF("_candidate", "_kinds")
+    joined = docs.join(chosen, docs[doc_id].eqNullSafe(chosen["_candidate"]), "left")
     content = F.coalesce(F.col(text), F.lit(""))
     spans = []
     for rank, rule in enumerate(rules):
         own = _rule_spans(content, rule, rank)
-        spans.append(F.when(F.array_contains("kinds", rule.kind), own).otherwise(none)
+        spans.append(F.when(F.array_contains("_kinds", rule.kind), own).otherwise(none)
                      if trigram_query(rule.pattern) else own)
-    return joined.withColumn("secrets", F.array_sort(F.concat(*spans))).drop("doc", "kinds")
+    return joined.withColumn("secrets", F.array_sort(F.concat(*spans))).drop("_candidate", "_kinds")
 
 
 def redact_spans(text: Column, spans: Column, mark: Callable[[Column], Column]) -> Column:
