@@ -36,7 +36,7 @@ def topic_archive_stream(spark: SparkSession, tables_dir: str, output_dir: str |
 
 
 def run_arrival_ingest(spark: SparkSession, source: str, output_dir: str,
-                       max_files_per_trigger: int | None = 1) -> DataFrame:
+                       max_files_per_trigger: int | None = None) -> DataFrame:
     listing = stream_parquet(spark, source, max_files_per_trigger)
     query = arrivals.ingest_arrivals(listing, f"{output_dir}/ingested", f"{output_dir}/checkpoint")
     query.awaitTermination()
