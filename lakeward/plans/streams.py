@@ -12,7 +12,7 @@ from lakeward.streaming import arrivals, publish, topics
 
 
 def run_topic_archive(spark: SparkSession, source: str, bookmarks: DataFrame,
-                      output_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+                      output_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Drain the message files that have arrived into the archive (one availableNow
     run) and return everything archived so far; calling it again after a stop resumes
     from the checkpoint."""

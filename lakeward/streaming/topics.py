@@ -59,7 +59,8 @@ def archive_batch(batch: DataFrame, epoch_id: int, bookmarks: DataFrame, sink_di
     target = f"{sink_dir}/epoch={epoch_id}"
     lines.write.mode("overwrite").parquet(f"{target}/lines")
     stored = spark.read.parquet(f"{target}/lines")
-    (stored.repartition("topic", "partition").sortWithinPartitions("topic", "partition", "offset")
+    # By ranges of offsets: a partition with many messages is compressed by several tasks, each file in order.
+    (stored.repartitionByRange("topic", "partition", "offset").sortWithinPartitions("topic", "partition", "offset")
      .select("topic", "partition", topics.escaped_line(F.col("line")).alias("value"))
      .write.mode("overwrite").partitionBy("topic", "partition").option("compression", "bzip2").text(f"{target}/files"))
     progress = stored.groupBy("topic", "partition").agg(F.max("offset").alias("last_written")) \
