@@ -14,16 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _REGISTRY: dict[str, Callable] = {}
+_TAKES_ARROW: set[Callable] = set()
 
 
 class EmptyInputError(RuntimeError):
     """A per-group computation was asked to fail on empty input."""
 
 
-def register(name: str, function: Callable | None = None):
-    """Register a callable under a name (usable as a decorator)."""
+def register(name: str, function: Callable | None = None, arrow: bool = False):
+    """Register a callable under a name (usable as a decorator). With ``arrow`` it is a group
+    computation from Arrow table to Arrow table, which costs much less for small groups."""
     def add(f: Callable) -> Callable:
         _REGISTRY[name] = f
+        if arrow:
+            _TAKES_ARROW.add(f)
         return f
     return add(function) if function is not None else add
 
@@ -48,12 +52,14 @@ def transform_rows(df: DataFrame, transform_function: Callable[[pd.DataFrame], p
 
 def for_each(df: DataFrame, keys: list[str], function: Callable[[pd.DataFrame], pd.DataFrame] | str,
              schema: str, fail_on_empty: bool = False) -> DataFrame:
-    """One computation per key group (``applyInPandas``). Groups must be bounded in
-    size (a run, a file, a batch), because each group is handed to one task whole."""
+    """One computation per key group, on a pandas frame (``applyInPandas``) or, for functions
+    registered so, an Arrow table (``applyInArrow``). Groups must be bounded in size (a run,
+    a file, a batch), because each group is handed to one task whole."""
     fn = registered(function) if isinstance(function, str) else function
     if fail_on_empty and df.limit(1).count() == 0:
         raise EmptyInputError("no input rows")
-    return spread(df, *keys).groupBy(*keys).applyInPandas(fn, schema)
+    groups = spread(df, *keys).groupBy(*keys)
+    return groups.applyInArrow(fn, schema) if fn in _TAKES_ARROW else groups.applyInPandas(fn, schema)
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

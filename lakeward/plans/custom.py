@@ -7,6 +7,8 @@ import json
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,19 +50,19 @@ RUN_STATS_SCHEMA = ("dag_id string, run_id string, tasks bigint, failed_tasks bi
                     "wall_seconds double, finished boolean")
 
 
-@custom.register("run_statistics")
-def run_statistics(pdf: pd.DataFrame) -> pd.DataFrame:
+@custom.register("run_statistics", arrow=True)
+def run_statistics(events: pa.Table) -> pa.Table:
     """One run's statistics from its audit events (exact repeats counted once)."""
-    events = pdf.drop_duplicates()
-    kinds = events["event_type"].to_numpy()
-    tasks = events["task_id"]
-    ts = events["timestamp"]
-    wall = (ts.max() - ts.min()).total_seconds() if len(ts) else None
-    return pd.DataFrame({"dag_id": [pdf["dag_id"].iloc[0]], "run_id": [pdf["run_id"].iloc[0]],
-                         "tasks": [tasks.dropna().nunique()],
-                         "failed_tasks": [tasks[kinds == "TASK_FAILURE"].nunique()],
-                         "retries": [int((kinds == "TASK_RETRY").sum())], "wall_seconds": [wall],
-                         "finished": [bool(np.isin(kinds, ["JOB_SUCCESS", "JOB_FAILURE", "JOB_END"]).any())]})
+    kinds, tasks = events["event_type"].to_pylist(), events["task_id"].to_pylist()
+    retries = events.filter(pc.equal(events["event_type"], "TASK_RETRY"))
+    times = pc.min_max(events["timestamp"].cast(pa.int64())).as_py()
+    return pa.table({
+        "dag_id": events["dag_id"][:1], "run_id": events["run_id"][:1],
+        "tasks": [len({t for t in tasks if t is not None})],
+        "failed_tasks": [len({t for t, k in zip(tasks, kinds) if k == "TASK_FAILURE" and t is not None})],
+        "retries": [retries.group_by(retries.column_names).aggregate([]).num_rows if len(retries) > 1 else len(retries)],
+        "wall_seconds": pa.array([None if times["min"] is None else (times["max"] - times["min"]) / 1e6], pa.float64()),
+        "finished": [not {"JOB_SUCCESS", "JOB_FAILURE", "JOB_END"}.isdisjoint(kinds)]})
 
 
 def per_group_compute(spark: SparkSession, tables_dir: str, function_name: str = "run_statistics",
