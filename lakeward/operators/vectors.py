@@ -6,8 +6,9 @@ all others, and as many cells are searched as it takes to find the wanted share
 neighbours. Vectors in clusters need few cells, vectors without any structure most of them.
 
 Vectors of equal content form one entry, so a vector stored a million times is compared once.
-Cells and the searches of a cell are cut into parts of bounded size, and each task compares one
-part with another.
+Cells near to each other are stored together in blocks. A vector is sent once to each block that
+holds one of its cells, and is compared with the whole block. Blocks and the searches of a block
+are of bounded size, and each task compares one block with one lot of searches.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PART_ROWS = 2000
-ENTRIES = "length int, cell int, part int, entry long, members array<long>, unit array<double>"
+BLOCKS = 8
+BLOCK_VALUES = 1 << 22
+ENTRIES = "length int, block int, entry long, members array<long>, unit array<double>"
 
 
 def unit_vectors(vectors: DataFrame, key: str, column: str) -> DataFrame:
@@ -104,14 +107,35 @@ def build_index(spark: SparkSession, vectors: DataFrame, folder: str, key: str =
     sizes = {(r["length"], r["cell"]): r["count"] for r in placed.groupBy("length", "cell").count().collect()}
     probes = measured_probes(placed, {n: (e[:measured_rows], m[:measured_rows]) for n, (e, m) in samples.items()}, centres,
                              neighbours, wanted_recall)
-    cells = spark.createDataFrame([(length, cell, [float(x) for x in centre], sizes.get((length, cell), 0), probes[length],
-                                    math.ceil(sizes.get((length, cell), 0) / PART_ROWS))
+    held = {length: [sizes.get((length, cell), 0) for cell in range(len(centres[length]))] for length in centres}
+    most = {length: block_rows(rows[length], length) for length in centres}
+    blocks = {length: cell_blocks(centres[length], held[length], most[length]) for length in centres}
+    cells = spark.createDataFrame([(length, cell, [float(x) for x in centre], held[length][cell], probes[length],
+                                    len(blocks[length][cell]), blocks[length][cell], most[length])
                                    for length in centres for cell, centre in enumerate(centres[length])],
-                                  "length int, cell int, centre array<double>, size long, probes int, parts int")
+                                  "length int, cell int, centre array<double>, size long, probes int, parts int, "
+                                  "blocks array<int>, block_rows int")
     cells.write.parquet(f"{folder}/cells")
-    parts = F.broadcast(cells.select("length", "cell", "parts"))
-    placed.join(parts, ["length", "cell"]).withColumn("part", F.pmod(F.xxhash64("entry"), "parts").cast("int")).select(
-        "length", "cell", "part", "entry", "members", "unit").write.parquet(f"{folder}/entries")
+    parts = F.broadcast(cells.select("length", "cell", "parts", "blocks"))
+    block = F.get("blocks", F.pmod(F.xxhash64("entry"), "parts").cast("int"))
+    placed.join(parts, ["length", "cell"]).select(
+        "length", block.alias("block"), "entry", "members", "unit").write.parquet(f"{folder}/entries")
+
+
+def block_rows(rows: int, length: int) -> int:
+    """Entries in a block: a fixed share of all, so that a vector is sent to few blocks in a table of any
+    size, as long as a task can hold them."""
+    return max(PART_ROWS, min(math.ceil(rows / BLOCKS), BLOCK_VALUES // length))
+
+
+def cell_blocks(centres: np.ndarray, sizes: list[int], most: int) -> list[list[int]]:
+    """The blocks of each cell's parts. Blocks are filled with similar cells, one after the other."""
+    regions = (centres @ fitted_centres(centres, min(BLOCKS, len(centres))).T).argmax(axis=1)
+    blocks, filled = [[] for _ in sizes], 0
+    for cell in np.argsort(regions, kind="stable"):
+        blocks[cell] = [(filled + start) // most for start in range(0, sizes[cell], PART_ROWS)]
+        filled += sizes[cell]
+    return blocks
 
 
 def measured_probes(placed: DataFrame, asked: dict, centres: dict, neighbours: int, wanted_recall: float) -> dict[int, int]:
@@ -137,49 +161,75 @@ def measured_probes(placed: DataFrame, asked: dict, centres: dict, neighbours: i
     return probes
 
 
+def most_similar(asked: np.ndarray, held: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each row of ``asked`` the ``keep`` most similar rows of ``held``, equal ones by position: row,
+    position and similarity. Only what comes near the best found so far is sorted."""
+    row, at, best = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), np.empty(0)
+    least = np.full(len(asked), -np.inf)
+    for start in range(0, len(held), 4000):
+        similar = asked @ held[start:start + 4000].T
+        if start == 0 and similar.shape[1] > keep:
+            least = np.partition(similar, -keep, axis=1)[:, -keep] - 1e-9
+        rows, columns = np.nonzero(similar >= least[:, None])
+        row, at = np.concatenate([row, rows]), np.concatenate([at, start + columns])
+        best = np.concatenate([best, np.round(similar[rows, columns], 12).clip(-1, 1)])
+        order = np.lexsort((at, -best, row))
+        row, at, best = row[order], at[order], best[order]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        last = place == keep - 1
+        least[row[last]] = best[last] - 1e-9
+        row, at, best = row[place < keep], at[place < keep], best[place < keep]
+    return row, at, best
+
+
 def search_index(spark: SparkSession, folder: str, neighbours: int = 10) -> DataFrame:
     """The most similar others of every vector in the stored index: ``key``, ``rank`` from 1,
     ``neighbour`` and ``similarity`` (the cosine). Equal similarities rank by the smaller neighbour.
     Only vectors of equal length are compared."""
     entries = spark.read.schema(ENTRIES).parquet(f"{folder}/entries")
     cells = spark.read.parquet(f"{folder}/cells")
-    known = {length: (np.stack(c["centre"].to_list()), c["size"].to_numpy(), int(c["probes"].iloc[0]))
-             for length, c in cells.toPandas().sort_values("cell").groupby("length")}
+    known = {}
+    for length, c in cells.toPandas().sort_values("cell").groupby("length"):
+        holds = np.zeros((len(c), 1 + max(b for blocks in c["blocks"] for b in blocks)), dtype=bool)
+        for cell, blocks in enumerate(c["blocks"]):
+            holds[cell, blocks] = True
+        known[length] = np.stack(c["centre"].to_list()), c["size"].to_numpy(), int(c["probes"].iloc[0]), holds
 
     @F.pandas_udf("array<int>")
-    def cells_near(unit: pd.Series) -> pd.Series:
+    def blocks_near(unit: pd.Series) -> pd.Series:
         chosen = [None] * len(unit)
         for length, at, matrix in by_length(unit):
-            centres, sizes, probes = known[length]
-            nearest = np.argsort(-(matrix @ centres.T), axis=1)
-            # Small cells: go on until enough entries are in reach.
-            reached = (np.cumsum(sizes[nearest], axis=1) <= neighbours).sum(axis=1) + 1
-            for i, order, least in zip(at, nearest, reached):
-                chosen[i] = order[:max(probes, least)]
+            centres, sizes, probes, holds = known[length]
+            for start in range(0, len(at), 1000):
+                nearest = np.argsort(-(matrix[start:start + 1000] @ centres.T), axis=1)
+                # Small cells: go on until enough entries are in reach.
+                reached = (np.cumsum(sizes[nearest], axis=1) <= neighbours).sum(axis=1) + 1
+                for i, order, least in zip(at[start:start + 1000], nearest, reached):
+                    chosen[i] = np.flatnonzero(holds[order[:max(probes, least)]].any(axis=0))
         return pd.Series(chosen)
 
-    asking = entries.select("length", "entry", "unit", F.explode(cells_near("unit")).alias("cell"))
-    load = asking.groupBy("length", "cell").agg(F.ceil(F.count(F.lit(1)) / PART_ROWS).cast("int").alias("lots"))
-    load = F.broadcast(cells.select("length", "cell", "parts").join(load, ["length", "cell"]))  # one row per cell
-    numbers = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    asking = asking.join(load, ["length", "cell"]).where("parts > 0").select(
-        "length", "cell", F.pmod(F.xxhash64("entry"), "lots").cast("int").alias("lot"), "entry", "unit", numbers("parts").alias("part"))
-    stored = spark.read.schema(ENTRIES).parquet(f"{folder}/entries").join(load, ["length", "cell"]).select("length", "cell", "part", "entry", "members", "unit",
-        numbers("lots").alias("lot"))
+    asking = entries.select("length", "entry", "unit", F.explode(blocks_near("unit")).alias("block"))
+    load = asking.groupBy("length", "block").count().join(cells.select("length", "block_rows").distinct(), "length")
+    load = F.broadcast(load.select("length", "block", F.ceil(F.col("count") / F.col("block_rows")).cast("int").alias("lots")))
+    asking = asking.join(load, ["length", "block"]).select(
+        "length", "block", F.pmod(F.xxhash64("entry"), "lots").cast("int").alias("lot"), "entry", "unit")
+    stored = spark.read.schema(ENTRIES).parquet(f"{folder}/entries").join(load, ["length", "block"]).select(
+        "length", "block", F.explode(F.sequence(F.lit(0), F.col("lots") - 1)).alias("lot"), "entry", "members", "unit")
 
     def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or held.empty:
             return pd.DataFrame({"entry": [], "members": [], "similarity": []})
         held = held.sort_values("entry")
-        similar = np.round(np.stack(asked["unit"].to_list()) @ np.stack(held["unit"].to_list()).T, 12).clip(-1, 1)
-        same = asked["entry"].to_numpy()[:, None] == held["entry"].to_numpy()[None, :]
-        similar[same] = 1
-        best = np.argsort(-similar, axis=1, kind="stable")[:, :neighbours + 1]
-        row = np.repeat(np.arange(len(asked)), best.shape[1])
-        return pd.DataFrame({"entry": asked["entry"].to_numpy()[row], "members": held["members"].to_numpy()[best.ravel()],
-                             "similarity": similar[row, best.ravel()]})
-
-    pair = ["length", "cell", "part", "lot"]
+        units, entries, askers = np.stack(held["unit"].to_list()), held["entry"].to_numpy(), asked["entry"].to_numpy()
+        found = []
+        for start in range(0, len(asked), 1000):
+            row, at, similar = most_similar(np.stack(asked["unit"].iloc[start:start + 1000].to_list()), units, neighbours + 1)
+            entry = askers[start + row]
+            found.append(pd.DataFrame({"entry": entry, "members": held["members"].to_numpy()[at],
+                                       "similarity": np.where(entry == entries[at], 1.0, similar)}))
+        return pd.concat(found)
+
+    pair = ["length", "block", "lot"]
     found = asking.groupBy(*pair).cogroup(stored.groupBy(*pair)).applyInPandas(compare, "entry long, members array<long>, similarity double")
     # A vector's own entry counts even if its cell isn't among those searched.
     own = entries.where(F.size("members") > 1).select("entry", "members", F.lit(1.0).alias("similarity"))

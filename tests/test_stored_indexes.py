@@ -125,3 +125,20 @@ def test_months_load_alike_together_alone_and_again(spark, small_dir, tmp_path):
         one = policy_backfill.policy_text_backfill(spark, small_dir, month, month, output_dir=alone).collect()
         assert one == [rows[month]]
     assert files_by_month(f"{alone}/records") == {k: v for k, v in files.items() if k[10:] in some}
+
+
+def test_vectors_without_clusters_are_sent_to_few_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(vectors, "PART_ROWS", 20)
+    rng = np.random.default_rng(7)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(800)]
+    got = search(spark, rows, str(tmp_path / "index"), neighbours=5, cell_rows=20)
+    assert spark.read.parquet(f"{tmp_path}/index/cells").count() == 40
+    assert spark.read.parquet(f"{tmp_path}/index/entries").select("block").distinct().count() <= vectors.BLOCKS + 1
+    want = exact_neighbours(rows, 5)
+    assert np.mean([s >= want[k][-1][1] - 1e-6 for k in want for _, s in got[k]]) >= 0.9
+
+
+def test_most_similar_rows_take_equal_ones_by_position():
+    held = np.array([[1.0, 0.0], [0.0, 1.0]] * 5000)
+    row, at, similar = vectors.most_similar(np.array([[0.0, 1.0], [1.0, 0.0]]), held, 3)
+    assert row.tolist() == [0, 0, 0, 1, 1, 1] and at.tolist() == [1, 3, 5, 0, 2, 4] and similar.tolist() == [1.0] * 6
