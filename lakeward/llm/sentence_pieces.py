@@ -108,18 +108,28 @@ class Pieces(dict):
         """The one path through ``word`` without a weight of minus infinity: the longest piece that
         fits goes first, and where none fits the piece before is shortened."""
         found: list[str] = []
-        at, end, fits, ids = 0, min(len(word), self.longest), self.fits, self.ids
-        while at < len(word):
-            if end > at:
+        untried: list[list[str]] = []  # for each piece found, the shorter ones that begin there
+        at, size, fits, begun = 0, len(word), self.fits, self.begun
+        while at < size:
+            starts = [word[at]]
+            for end in range(at + 2, size + 1):
                 piece = word[at:end]
-                if (piece in ids or end == at + 1) and (not found or fits(found[-1], piece)):
-                    found.append(piece)
-                    at, end = end, min(len(word), end + self.longest)
-                else:
-                    end -= 1
-            else:
-                end = at - 1
-                at -= len(found.pop())
+                whole = begun.get(piece)
+                if whole:
+                    starts.append(piece)
+                elif whole is None:
+                    break
+            while True:
+                if not starts:
+                    at -= len(found.pop())
+                    starts = untried.pop()
+                    continue
+                piece = starts.pop()
+                if not found or fits(found[-1], piece):
+                    break
+            found.append(piece)
+            untried.append(starts)
+            at += len(piece)
         return found
 
     def _ids(self, found: list[str]) -> bytes:
