@@ -143,6 +143,24 @@ def test_chunks_cover_the_page_text(spark):
     assert [c["chunk"] for c in chunks] == list(range(1, len(chunks) + 1))
 
 
+def test_embedding_needs_little_more_memory_than_its_vectors():
+    import tracemalloc
+
+    import numpy as np
+    import pyarrow as pa
+    chance = np.random.default_rng(3)
+    rows = [chance.integers(0, 256, n).tolist() for n in chance.integers(0, 40, 5000)] + [[], None]
+    buckets = pa.array(rows, pa.list_(pa.int32()))
+    tracemalloc.start()
+    found = documents.count_vectors(buckets, 256)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 3 * found.flatten().nbytes
+    for row, vector in zip(rows, found.to_pylist(), strict=True):
+        counts = np.bincount(row or [], minlength=256)
+        assert np.allclose(vector, counts / max(np.sqrt((counts ** 2).sum()), 1))
+
+
 def test_security_tags(spark):
     # Made-up personal, card and health snippets for the test (a reserved SSN range and a test card number).
     df = spark.createDataFrame([("SSN: 900-10-1000",), ("card 4111 1111 1111 1111",), ("patient diagnosis",), ("hello",)],
