@@ -161,6 +161,17 @@ def test_embedding_needs_little_more_memory_than_its_vectors():
         assert np.allclose(vector, counts / max(np.sqrt((counts ** 2).sum()), 1))
 
 
+def test_chunks_of_single_pages_move_no_text(spark):
+    long, short = "## L\n" + "word " * 150 + "\n", "## S\nfew\n"
+    pages = spark.createDataFrame([("a", 1, short + short + long + short + long + short), ("b", 1, "only"), ("c", 1, ""), ("d", 1, None)],
+                                  "source string, page int, text string").withColumn("extra", F.lit("x"))
+    moved, still = (documents.chunk_sections(pages, keep=("extra",), single_pages=single) for single in (False, True))
+    assert "Exchange" not in still._jdf.queryExecution().executedPlan().toString()
+    rows = sorted(tuple(r) for r in still.select("source", "chunk", "content", "extra").collect())
+    assert rows == [("a", 1, short + short + long, "x"), ("a", 2, short + long, "x"), ("a", 3, short, "x"), ("b", 1, "only", "x")]
+    assert sorted(map(str, moved.collect())) == sorted(map(str, still.collect()))
+
+
 def test_security_tags(spark):
     # Made-up personal, card and health snippets for the test (a reserved SSN range and a test card number).
     df = spark.createDataFrame([("SSN: 900-10-1000",), ("card 4111 1111 1111 1111",), ("patient diagnosis",), ("hello",)],
